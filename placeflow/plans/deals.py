@@ -43,7 +43,7 @@ def job_cash(t: Tables) -> DataFrame:
     )
 
 
-def latest_per_job(df: DataFrame, id_col: str, date_col: str) -> DataFrame:
+def latest_row_per_job(df: DataFrame, id_col: str, date_col: str) -> DataFrame:
     """``(job_id, id)`` of each job's latest row: latest date (nulls last), then smallest id.
 
     Runs as a grouped aggregate, so a job with very many rows is combined
@@ -56,20 +56,20 @@ def latest_per_job(df: DataFrame, id_col: str, date_col: str) -> DataFrame:
             .select("job_id", (-F.col("k.neg_id")).alias(f"latest_{id_col}")))
 
 
-def deal_ledger(t: Tables) -> DataFrame:
-    """One deal per distinct active offer with fee, rate, collected cash and payment date."""
+def deal_frame(t: Tables) -> DataFrame:
+    """The deal ledger with working columns: submission, its onboard date and the job's creation date."""
     offers = t.activities_of("offersign").select(
         F.col("activity_id").alias("deal_id"),
         F.to_date("event_time").alias("deal_date"),
         "user_id", "submission_id", "annual_salary", "revenue",
     )
-    subs = t.submissions.select("submission_id", F.col("job_id").alias("sub_job_id"))
+    subs = t.submissions.select("submission_id", F.col("job_id").alias("sub_job_id"), "onboard_date")
     jobs = t.job_orders.select(F.col("job_id").alias("j_job_id"), F.col("client_id").alias("j_client_id"),
-                               F.col("fee_rate").alias("j_fee_rate"))
+                               F.col("fee_rate").alias("j_fee_rate"), F.col("date_added").alias("job_added"))
     deals = (offers.join(subs, "submission_id", "left")
              .withColumn("job_id", F.col("sub_job_id"))
              .join(jobs, F.col("job_id") == F.col("j_job_id"), "left"))
-    latest = latest_per_job(deals.select("deal_id", "deal_date", "job_id"), "deal_id", "deal_date")
+    latest = latest_row_per_job(deals.select("deal_id", "deal_date", "job_id"), "deal_id", "deal_date")
     credit = latest.join(job_cash(t), "job_id", "left").select(
         F.col("latest_deal_id").alias("c_deal_id"), "job_collected", "job_payment_date")
     out = deals.join(credit, F.col("deal_id") == F.col("c_deal_id"), "left").select(
@@ -81,8 +81,14 @@ def deal_ledger(t: Tables) -> DataFrame:
         F.when(F.col("c_deal_id").isNotNull(), F.coalesce(F.col("job_collected"), F.lit(0)))
         .otherwise(F.lit(0)).cast("decimal(38,2)").alias("collected"),
         F.col("job_payment_date").alias("payment_date"),
+        "submission_id", "onboard_date", F.to_date("job_added").alias("job_created"),
     )
-    return conform(out, DEAL_COLUMNS)
+    return out
+
+
+def deal_ledger(t: Tables) -> DataFrame:
+    """One deal per distinct active offer with fee, rate, collected cash and payment date."""
+    return conform(deal_frame(t), DEAL_COLUMNS)
 
 
 def _deals(t: Tables, deals: DataFrame | None) -> DataFrame:

@@ -85,6 +85,7 @@ def job(fn: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame
     def run(spark: SparkSession, path: str) -> DataFrame:
         return fn(Tables.at(spark, path))
 
+    run.report = fn
     run.__name__ = f"{fn.__name__}_job"
     run.__qualname__ = run.__name__
     run.__doc__ = f"Run ``{fn.__name__}`` with default parameters over the tables in ``path``.\n\n{fn.__doc__ or ''}"
