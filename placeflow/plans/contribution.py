@@ -28,6 +28,10 @@ MC_COLUMNS = ("deal_id bigint, user_id bigint, client_id bigint, collected decim
 
 def positions(t: Tables, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
     """Deals with lifecycle and contribution columns, one row per deal."""
+    return t.derived(("positions", as_of), lambda: _build_positions(t, as_of))
+
+
+def _build_positions(t: Tables, as_of: dt.date) -> DataFrame:
     d = deal_frame(t)
     created = F.coalesce(F.col("job_created"), F.col("deal_date"))
     closed = (F.col("fee_amount") > 0) & F.col("deal_date").isNotNull()

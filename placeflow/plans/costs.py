@@ -59,8 +59,9 @@ def type_cost_lines(lines: DataFrame) -> DataFrame:
 
 def cost_ledger(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """The typed cost ledger with its working columns (department, description)."""
-    src = lines if lines is not None else t.cost_lines
-    return type_cost_lines(latest_landings(src))
+    if lines is not None:
+        return type_cost_lines(latest_landings(lines))
+    return t.derived(("cost_ledger",), lambda: type_cost_lines(latest_landings(t.cost_lines)))
 
 
 def cost_ledger_batch(t: Tables) -> DataFrame:

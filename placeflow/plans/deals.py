@@ -58,6 +58,10 @@ def latest_row_per_job(df: DataFrame, id_col: str, date_col: str) -> DataFrame:
 
 def deal_frame(t: Tables) -> DataFrame:
     """The deal ledger with working columns: submission, its onboard date and the job's creation date."""
+    return t.derived(("deal_frame",), lambda: _build_deal_frame(t))
+
+
+def _build_deal_frame(t: Tables) -> DataFrame:
     offers = t.activities_of("offersign").select(
         F.col("activity_id").alias("deal_id"),
         F.to_date("event_time").alias("deal_date"),

@@ -71,6 +71,10 @@ def resolve_names(names: DataFrame, recruiters: DataFrame) -> DataFrame:
 
 def consultant_name_resolution(t: Tables) -> DataFrame:
     """Every distinct typed cost-file name resolved to one recruiter, with tier and status group."""
+    return t.derived(("name_resolution",), lambda: _name_resolution(t))
+
+
+def _name_resolution(t: Tables) -> DataFrame:
     names = t.cost_lines.select(strip("consultant").alias("name")).filter(
         F.col("name").isNotNull() & (F.col("name") != "")).distinct()
     res = resolve_names(names, t.recruiters)

@@ -37,6 +37,7 @@ class Tables:
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[tuple, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Tables":
@@ -64,6 +65,23 @@ class Tables:
         out = Tables(self.spark, self.path, frames)
         return out
 
+    def derived(self, key: tuple, build: Callable[[], DataFrame], materialize: bool = True) -> DataFrame:
+        """A result shared by several reports, built once per ``Tables``.
+
+        With ``materialize`` the result is checkpointed into the shared folder
+        named by ``spark.checkpoint.dir``: later plans read it back instead of
+        recomputing (and re-planning) its lineage, and a lost executor does
+        not force recomputation from the raw tables.
+        """
+        if key not in self._derived:
+            df = build()
+            if materialize:
+                from placeflow.session import shared_dir
+                shared_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._derived[key] = df
+        return self._derived[key]
+
     # Activities hold exact re-exports of some rows; reports count each
     # activity once. Copies are equal in every column, so keeping one row per
     # activity_id is exact and runs as a partial (map-side) aggregation.
