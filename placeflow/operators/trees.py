@@ -9,8 +9,10 @@ array, classifying nodes and every aggregate afterwards run in the JVM.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -65,6 +67,11 @@ def walk_chart(content) -> dict:
             "first_roots": [_text(r, "text") for r in roots[:3]], "nodes": nodes}
 
 
+# Executors may not have this package installed: ship the UDF code with the
+# task by pickling this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(CHART_TYPE)
 def parse_chart(content: pd.Series) -> pd.DataFrame:
     """Arrow-batched chart parser: one output struct per chart."""
