@@ -164,7 +164,7 @@ def activity_events(t: Tables, start: dt.date | None = DEFAULT.start, end: dt.da
     """The stacked event table with the interview ``round`` kept as a working column."""
     subs = t.submissions.select(F.col("submission_id").alias("s_submission_id"),
                                 F.col("user_id").alias("s_user_id"), F.col("job_id").alias("s_job_id"))
-    acts = t.activities_once().filter((F.col("active") == 1) & F.col("kind").isin("cvsent", "clientinterview",
+    acts = t.activities_where((F.col("active") == 1) & F.col("kind").isin("cvsent", "clientinterview",
                                                                                   "offersign"))
     event_date = F.when(F.col("kind") == "cvsent", F.to_date("date_added")).otherwise(F.to_date("event_time"))
     acts = acts.withColumn("event_date", event_date).filter(in_range("event_date", start, end))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, lit_date, month_label
-from placeflow.plans.contribution import historical_payment_cycle, positions
-from placeflow.plans.costs import monthly_cost_estimate
+from placeflow.plans.contribution import historical_payment_cycle, payment_cycle, positions
+from placeflow.plans.costs import monthly_cost, monthly_cost_estimate
 from placeflow.plans.deals import deal_ledger
 from placeflow.plans.forecasts import forecast_values
 from placeflow.settings import DEFAULT
@@ -27,14 +27,19 @@ EVENT_COLUMNS = ("source string, source_id bigint, event_date date, direction st
 
 
 def _scalars(t: Tables, as_of: dt.date) -> DataFrame:
-    """One row: the offer-to-payment offset and the monthly cost estimate."""
-    off = historical_payment_cycle(t, as_of).select(F.col("expected_offset_days").alias("offset"))
-    cost = monthly_cost_estimate(t, as_of).select(F.col("estimate").alias("monthly_cost"))
-    return off.crossJoin(cost)
+    """One row: the offer-to-payment offset, the payment cycle and the monthly cost estimate, as literals."""
+    cycle = payment_cycle(t, as_of)
+    return t.spark.range(1).select(F.lit(cycle["expected_offset_days"]).alias("offset"),
+                                   F.lit(cycle["cycle_days"]).alias("cycle_days"),
+                                   F.lit(monthly_cost(t, as_of)).alias("monthly_cost"))
 
 
 def cashflow_events(t: Tables, as_of: dt.date = DEFAULT.as_of, horizon: int = DEFAULT.horizon_days) -> DataFrame:
     """Dated expected cash events over the horizon: receipts, unpaid offers, forecasts and daily cost."""
+    return t.derived(("cash_events", as_of, horizon), lambda: _cash_events(t, as_of, horizon))
+
+
+def _cash_events(t: Tables, as_of: dt.date, horizon: int) -> DataFrame:
     first, last = lit_date(as_of), F.date_add(lit_date(as_of), horizon - 1)
     sc = F.broadcast(_scalars(t, as_of))
     d = deal_ledger(t)
@@ -66,7 +71,11 @@ def cashflow_calendar_daily(t: Tables, as_of: dt.date = DEFAULT.as_of,
                             opening_balance: float = DEFAULT.opening_balance,
                             horizon: int = DEFAULT.horizon_days, events: DataFrame | None = None) -> DataFrame:
     """Dense daily calendar with confirmed and expected net flow and running balances."""
-    ev = events if events is not None else cashflow_events(t, as_of, horizon)
+    if events is None:
+        return t.derived(("calendar", as_of, opening_balance, horizon),
+                         lambda: cashflow_calendar_daily(t, as_of, opening_balance, horizon,
+                                                         cashflow_events(t, as_of, horizon)))
+    ev = events
     per_day = ev.groupBy(F.col("event_date").alias("day")).agg(
         F.sum(F.when(F.col("probability") >= 100, _signed())).alias("c"),
         F.sum(_signed() * F.col("probability") / 100).alias("e"))
@@ -125,6 +134,11 @@ SAFETY_COLUMNS = ("opening_balance double, monthly_cost double, collected_this_y
 
 
 def cash_safety(t: Tables, as_of: dt.date = DEFAULT.as_of, opening_balance: float = DEFAULT.opening_balance) -> DataFrame:
+    """Cash position at 90 and 180 days; see ``_cash_safety``."""
+    return t.derived(("cash_safety", as_of, opening_balance), lambda: _cash_safety(t, as_of, opening_balance))
+
+
+def _cash_safety(t: Tables, as_of: dt.date, opening_balance: float) -> DataFrame:
     """Cash position at 90 and 180 days: receipts due, weighted forecast, overdue cash, cost and status.
 
     Receipts are deals with a future payment date (their collected cash) and
@@ -137,7 +151,7 @@ def cash_safety(t: Tables, as_of: dt.date = DEFAULT.as_of, opening_balance: floa
     from placeflow.plans.ats import invoice_splits
     from placeflow.plans.receivables import overdue_invoices
     today = lit_date(as_of)
-    sc = F.broadcast(_scalars(t, as_of).join(historical_payment_cycle(t, as_of).select("cycle_days")))
+    sc = F.broadcast(_scalars(t, as_of))
     d = deal_ledger(t).crossJoin(sc)
     future_paid = F.col("payment_date").isNotNull() & (F.col("payment_date") >= today)
     est = F.date_add(F.col("deal_date"), F.col("offset"))
@@ -190,8 +204,7 @@ def cash_turnover(t: Tables, as_of: dt.date = DEFAULT.as_of, opening_balance: fl
               F.coalesce(F.avg(F.datediff("payment_date", "deal_date")), F.lit(0.0)).alias("cash_gap_days"))
     cal = cashflow_calendar_daily(t, as_of, opening_balance, horizon)
     neg = cal.agg(F.min(F.when(F.col("expected_balance") < 0, F.col("day"))).alias("first_negative"))
-    cost = monthly_cost_estimate(t, as_of).select(F.col("estimate").alias("monthly_cost"))
-    j = a.crossJoin(neg).crossJoin(cost)
+    j = a.crossJoin(neg).withColumn("monthly_cost", F.lit(monthly_cost(t, as_of)))
     runway = F.when(F.col("first_negative").isNull(), F.lit(horizon)).otherwise(
         F.greatest(F.lit(0), F.datediff("first_negative", lit_date(as_of))))
     out = j.select("avg_collection_days", "cash_gap_days", "first_negative", F.least(runway, F.lit(horizon))
@@ -236,9 +249,9 @@ def payment_cycle_scenarios(t: Tables, as_of: dt.date = DEFAULT.as_of,
     parts = per_name.select("lname", "n", "v", F.explode(substrings(F.col("lname"), 1)).alias("part"))
     hits = keywords.join(parts, F.col("kw") == F.col("part")).groupBy("keyword").agg(
         F.sum("n").alias("offers"), F.sum("v").alias("value"))
-    cycle = historical_payment_cycle(t, as_of).select("cycle_days")
-    days = t.spark.createDataFrame([(n,) for n in new_days], "new_days int")
-    out = keywords.join(hits, "keyword", "left").crossJoin(days).crossJoin(cycle).select(
+    days = t.spark.createDataFrame([(n,) for n in new_days], "new_days int").withColumn(
+        "cycle_days", F.lit(payment_cycle(t, as_of)["cycle_days"]))
+    out = keywords.join(hits, "keyword", "left").crossJoin(days).select(
         "keyword", "new_days", F.coalesce("offers", F.lit(0)).alias("offers"),
         F.coalesce("value", F.lit(0)).alias("value"), (F.col("new_days") - F.col("cycle_days")).alias("extra_days"))
     out = out.withColumn("caution", F.col("extra_days") > 30)

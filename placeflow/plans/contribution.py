@@ -118,8 +118,17 @@ def historical_payment_cycle(t: Tables, as_of: dt.date = DEFAULT.as_of) -> DataF
     return conform(out, "samples bigint, cycle_days int, expected_offset_days int")
 
 
+def payment_cycle(t: Tables, as_of: dt.date = DEFAULT.as_of) -> dict:
+    """``{"samples", "cycle_days", "expected_offset_days"}`` of the firm, computed once per run."""
+    return t.scalar(("payment_cycle", as_of), lambda: historical_payment_cycle(t, as_of))
+
+
 def consultant_velocity(t: Tables, as_of: dt.date = DEFAULT.as_of, capacity: int = 8, months: int = 3) -> DataFrame:
     """Per recruiter: open positions, mean cycles, monthly rates and a velocity score."""
+    return t.derived(("velocity", as_of, capacity, months), lambda: _velocity(t, as_of, capacity, months))
+
+
+def _velocity(t: Tables, as_of: dt.date, capacity: int, months: int) -> DataFrame:
     p = positions(t, as_of).filter(F.col("user_id").isNotNull())
     is_deal = F.col("fee_amount") > 0
     a = p.groupBy("user_id").agg(
@@ -165,7 +174,7 @@ def velocity_health(t: Tables, as_of: dt.date = DEFAULT.as_of,
     banded ``healthy`` at 70 and ``watch`` at 50; runway is the opening balance over the monthly cost
     estimate, in days.
     """
-    from placeflow.plans.costs import monthly_cost_estimate
+    from placeflow.plans.costs import monthly_cost
     p = positions(t, as_of)
     firm = p.agg(
         F.coalesce(F.avg(F.when(F.col("to_offer_days") != 0, F.col("to_offer_days"))), F.lit(0.0))
@@ -180,8 +189,7 @@ def velocity_health(t: Tables, as_of: dt.date = DEFAULT.as_of,
         "neg_use", "user_id").limit(3).agg(
         F.array_sort(F.collect_list(F.struct("neg_use", "user_id"))).alias("_top"))
     mean_use = v.agg(F.coalesce(F.avg("use"), F.lit(0.0)).alias("avg_use"))
-    cost = monthly_cost_estimate(t, as_of).select(F.col("estimate").alias("monthly_cost"))
-    j = firm.crossJoin(busy).crossJoin(mean_use).crossJoin(cost)
+    j = firm.crossJoin(busy).crossJoin(mean_use).withColumn("monthly_cost", F.lit(monthly_cost(t, as_of)))
     runway = F.lit(opening_balance) / F.col("monthly_cost") * 30
     cycle_score = F.when(F.col("avg_offer_cycle") == 0, F.lit(50.0)).otherwise(
         F.greatest(F.lit(0.0), 100 - F.col("avg_offer_cycle")))

@@ -149,6 +149,11 @@ def monthly_cost_estimate(t: Tables, as_of: dt.date = DEFAULT.as_of, use_ledger:
     return conform(out, "method string, estimate double")
 
 
+def monthly_cost(t: Tables, as_of: dt.date = DEFAULT.as_of) -> float:
+    """The ledger-based monthly cost estimate, computed once per run."""
+    return float(t.scalar(("monthly_cost", as_of), lambda: monthly_cost_estimate(t, as_of))["estimate"])
+
+
 def actual_vs_assumed_cost(t: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """One row: actual monthly spend against three times active salaries, banded."""
     lines = (ledger if ledger is not None else cost_ledger(t)).filter(F.col("booked_on").isNotNull())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from placeflow.functions.columns import conform, display_name, in_range, is_active_status, lit_date, month_label, strip
 from placeflow.functions.rules import team_category
 from placeflow.plans.ats import collection_by_consultant, invoice_splits, open_assignments, staff_roster
-from placeflow.plans.contribution import active_months, historical_payment_cycle, positions
+from placeflow.plans.contribution import active_months, payment_cycle, positions
 from placeflow.plans.costs import cost_ledger
 from placeflow.plans.deals import deal_ledger
 from placeflow.plans.forecasts import forecast_values
@@ -60,9 +60,9 @@ def _payroll_months(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
 
 def _forecast_due(t: Tables, as_of: dt.date) -> DataFrame:
     """Weighted forecasts with their expected payment date (close date + offer-to-payment offset)."""
-    off = historical_payment_cycle(t, as_of).select(F.col("expected_offset_days").alias("offset"))
-    return forecast_values(t.forecasts).filter(F.col("close_date").isNotNull()).crossJoin(F.broadcast(off)).withColumn(
-        "pay_date", F.date_add("close_date", F.col("offset")))
+    offset = payment_cycle(t, as_of)["expected_offset_days"]
+    return forecast_values(t.forecasts).filter(F.col("close_date").isNotNull()).withColumn(
+        "pay_date", F.date_add("close_date", F.lit(offset)))
 
 
 def consultant_pnl(t: Tables, as_of: dt.date = DEFAULT.as_of, forecast_days: int = 90,
@@ -78,6 +78,11 @@ def consultant_pnl(t: Tables, as_of: dt.date = DEFAULT.as_of, forecast_days: int
     ``red`` for a loss with under three months of reserve, ``amber`` for any
     other loss or coverage under 0.5, else ``green``.
     """
+    return t.derived(("pnl", as_of, forecast_days, tuple(excluded_words)),
+                     lambda: _consultant_pnl(t, as_of, forecast_days, excluded_words))
+
+
+def _consultant_pnl(t: Tables, as_of: dt.date, forecast_days: int, excluded_words: tuple[str, ...]) -> DataFrame:
     start = _year_start(as_of)
     roster = staff_roster(t, excluded_words).select("user_id")
     rec = t.recruiters
@@ -158,11 +163,10 @@ def consultant_pnl_details(t: Tables, as_of: dt.date = DEFAULT.as_of, forecast_d
         "user_id", F.lit("pending").alias("kind"), F.col("invoice_id").alias("ref_id"), "split_no",
         F.col("expected").alias("event_date"), F.col("assigned_amount").alias("amount"))
     has_oa = oa.select(F.col("user_id").alias("h_user_id")).distinct()
-    off = historical_payment_cycle(t, as_of).select(F.col("expected_offset_days").alias("offset"))
-    deals = _unpaid_deals(t).join(has_oa, F.col("user_id") == F.col("h_user_id"), "left_anti").crossJoin(
-        F.broadcast(off)).select(
+    offset = payment_cycle(t, as_of)["expected_offset_days"]
+    deals = _unpaid_deals(t).join(has_oa, F.col("user_id") == F.col("h_user_id"), "left_anti").select(
         "user_id", F.lit("pending_deal").alias("kind"), F.col("deal_id").alias("ref_id"),
-        F.lit(1).alias("split_no"), F.date_add("deal_date", F.col("offset")).alias("event_date"),
+        F.lit(1).alias("split_no"), F.date_add("deal_date", F.lit(offset)).alias("event_date"),
         F.col("fee_amount").cast("double").alias("amount"))
     fc = _forecast_due(t, as_of).filter((F.col("pay_date") >= today) & (F.col("pay_date") <= horizon_end)).select(
         F.col("added_by_id").alias("user_id"), F.lit("forecast").alias("kind"), F.col("forecast_id").alias("ref_id"),

@@ -45,6 +45,10 @@ OVERDUE_COLUMNS = ("invoice_id bigint, status string, client_id bigint, pending_
 
 def overdue_invoices(t: Tables, cutoff: dt.date = DEFAULT.cutoff) -> DataFrame:
     """Unpaid balances past their due date at ``cutoff``, with terms, owners and client history."""
+    return t.derived(("overdue", cutoff), lambda: _overdue_invoices(t, cutoff))
+
+
+def _overdue_invoices(t: Tables, cutoff: dt.date) -> DataFrame:
     inv = t.invoices.filter(F.col("status").isin("Sent", "Invoice Added")).withColumn(
         "pending_amount", pending_amount()).filter(F.col("pending_amount") > 0)
     terms = contract_terms_asof(t).select(F.col("invoice_id").alias("k_id"), "terms_days")

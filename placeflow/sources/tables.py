@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ class Tables:
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[tuple, DataFrame] = {}
+        self._scalars: dict[tuple, dict] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Tables":
@@ -78,23 +80,39 @@ class Tables:
             if materialize:
                 from placeflow.session import shared_dir
                 shared_dir(self.spark)
-                df = df.checkpoint(eager=True)
+                # Persist first so that writing the checkpoint reuses the rows
+                # computed by the eager action instead of computing them again.
+                df.persist(StorageLevel.MEMORY_AND_DISK)
+                checkpointed = df.checkpoint(eager=True)
+                df.unpersist()
+                df = checkpointed
             self._derived[key] = df
         return self._derived[key]
 
+    def scalar(self, key: tuple, build: Callable[[], DataFrame]) -> dict:
+        """The single row of a one-row aggregate, computed once per ``Tables`` and kept as Python values.
+
+        Used for firm-wide figures (a payment offset, a monthly cost) that
+        many rows are compared with; they enter later plans as literals.
+        """
+        if key not in self._scalars:
+            row = build().first()
+            self._scalars[key] = row.asDict() if row is not None else {}
+        return self._scalars[key]
+
     # Activities hold exact re-exports of some rows; reports count each
-    # activity once. Copies are equal in every column, so keeping one row per
-    # activity_id is exact and runs as a partial (map-side) aggregation.
-    def activities_once(self) -> DataFrame:
-        if "_activities_once" not in self._frames:
-            self._frames["_activities_once"] = self.table("activities").dropDuplicates(["activity_id"])
-        return self._frames["_activities_once"]
+    # activity once. Copies are equal in every column, so filtering before
+    # keeping one row per activity_id gives the same rows as filtering after,
+    # and lets the predicate and the column pruning reach the Parquet scan.
+    def activities_where(self, condition) -> DataFrame:
+        """Activities matching ``condition``, one row per activity_id."""
+        return self.table("activities").filter(condition).dropDuplicates(["activity_id"])
 
     def activities_of(self, kind: str, active_only: bool = True) -> DataFrame:
-        df = self.activities_once().filter(F.col("kind") == kind)
+        cond = F.col("kind") == kind
         if active_only:
-            df = df.filter(F.col("active") == 1)
-        return df
+            cond = cond & (F.col("active") == 1)
+        return self.activities_where(cond)
 
 
 def job(fn: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
