@@ -46,6 +46,8 @@ def load(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_strip_comments(_raw(d))}\n)" for d in deps)
+    if body[:4].upper() == "WITH" and body[4:5].isspace():
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
