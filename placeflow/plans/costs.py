@@ -40,6 +40,11 @@ def latest_landings(lines: DataFrame) -> DataFrame:
 
 def type_cost_lines(lines: DataFrame) -> DataFrame:
     """Derive amount and cost type and drop non-positive and subtotal rows."""
+    return flag_cost_lines(lines).filter(F.col("kept")).drop("kept")
+
+
+def flag_cost_lines(lines: DataFrame) -> DataFrame:
+    """Derive amount and cost type; ``kept`` is false for non-positive amounts and unlabelled subtotals."""
     parts = None
     for c in PAYROLL_COMPONENTS:
         term = F.coalesce(F.col(c), F.lit(0))
@@ -52,9 +57,9 @@ def type_cost_lines(lines: DataFrame) -> DataFrame:
         "category", "sub_category", strip("consultant").alias("consultant"), "department",
         "position_ref", "client_name", "description", amount.alias("amount"),
     )
-    return typed.filter(
-        F.col("amount").isNotNull() & (F.col("amount") > 0)
-        & ~(blank_category & (F.col("amount") > SUBTOTAL_THRESHOLD)))
+    kept = (F.col("amount").isNotNull() & (F.col("amount") > 0)
+            & ~(blank_category & (F.col("amount") > SUBTOTAL_THRESHOLD)))
+    return typed.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
 
 def cost_ledger(t: Tables, lines: DataFrame | None = None) -> DataFrame:
