@@ -1,4 +1,4 @@
--- uses: cost_ledger
+-- uses: cost_lines_typed
 WITH costs AS (
     SELECT strftime(booked_on, '%Y-%m') AS month,
            SUM(CASE WHEN cost_type = 'salary' THEN amount ELSE 0 END) AS salary_cost,
@@ -7,7 +7,7 @@ WITH costs AS (
            SUM(CASE WHEN COALESCE(category, '') LIKE '%递延%' OR COALESCE(description, '') LIKE '%递延%'
                          OR lower(COALESCE(category, '')) LIKE '%deferred%' OR lower(COALESCE(description, '')) LIKE '%deferred%'
                     THEN amount ELSE 0 END) AS deferred_bonus
-    FROM cost_ledger WHERE booked_on IS NOT NULL GROUP BY 1
+    FROM cost_lines_typed WHERE booked_on IS NOT NULL GROUP BY 1
 ), cash AS (
     SELECT strftime(payment_received_date, '%Y-%m') AS month, SUM(COALESCE(payment_received, 0)) AS cash_in
     FROM invoices WHERE payment_received_date IS NOT NULL GROUP BY 1

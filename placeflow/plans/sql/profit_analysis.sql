@@ -1,7 +1,7 @@
--- uses: deal_ledger, cost_ledger
+-- uses: deal_ledger, cost_lines_typed
 WITH d AS (SELECT COALESCE(SUM(collected), 0) AS collected, COALESCE(SUM(fee_amount), 0) AS fees FROM deal_ledger
            WHERE deal_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'),
-l AS (SELECT COALESCE(SUM(amount), 0) AS op FROM cost_ledger
+l AS (SELECT COALESCE(SUM(amount), 0) AS op FROM cost_lines_typed
       WHERE booked_on BETWEEN DATE '2026-01-01' AND DATE '2026-12-31' AND cost_type IN ('reimbursement', 'fixed')),
 b AS (SELECT COALESCE(SUM(base_salary), 0) AS base FROM recruiters WHERE lower(trim(status)) = 'active'),
 x AS (SELECT collected, op, CAST(base AS DOUBLE) * (364 / 30.0) + CAST(fees AS DOUBLE) * 0.30 AS personnel FROM d, l, b)

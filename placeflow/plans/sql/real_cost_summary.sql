@@ -1,9 +1,9 @@
--- uses: cost_ledger
+-- uses: cost_lines_typed
 WITH c AS (
     SELECT COALESCE(SUM(amount) FILTER (WHERE cost_type = 'salary'), 0) AS s,
            COALESCE(SUM(amount) FILTER (WHERE cost_type = 'reimbursement'), 0) AS r,
            COALESCE(SUM(amount) FILTER (WHERE cost_type = 'fixed'), 0) AS f
-    FROM cost_ledger WHERE booked_on BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
+    FROM cost_lines_typed WHERE booked_on BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
 ), k AS (
     SELECT COALESCE(SUM(COALESCE(payment_received, 0)), 0) AS collected FROM invoices
     WHERE payment_received_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
