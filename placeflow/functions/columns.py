@@ -75,6 +75,24 @@ def in_range(c: str | Column, start: dt.date | None, end: dt.date | None) -> Col
     return cond
 
 
+def day_range(c: str | Column, start: dt.date | None, end: dt.date | None) -> Column:
+    """A timestamp's calendar day within optional inclusive bounds.
+
+    Written as plain comparisons of the timestamp with day boundaries, so the
+    predicate reaches the Parquet scan (row-group skipping) where
+    ``to_date(ts) BETWEEN ...`` would not. With any bound, nulls fail.
+    """
+    ts = col(c)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (ts >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (ts < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+    if start is not None or end is not None:
+        cond = cond & ts.isNotNull()
+    return cond
+
+
 def safe_ratio(num: str | Column, den: str | Column, default: float = 0.0) -> Column:
     """``num / den`` as double, ``default`` when the denominator is 0 or null."""
     n, d = col(num).cast("double"), col(den).cast("double")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import (
-    blank_to_null, conform, display_name, display_name_parts, in_range, is_active_status, lit_date, strip,
+    blank_to_null, conform, day_range, display_name, display_name_parts, in_range, is_active_status, lit_date,
+    strip,
 )
 from placeflow.functions.rules import forecast_stage_rate, team_category
 from placeflow.operators.asof import interval_asof
@@ -29,7 +30,7 @@ def _recruiter_names(t: Tables, id_name: str = "r_user_id", name: str = "consult
 
 def offer_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFAULT.end) -> DataFrame:
     """Active offers signed in the period with submission, job, client, candidate and recruiter."""
-    offers = t.activities_of("offersign").filter(in_range(F.to_date("event_time"), start, end))
+    offers = t.activities_where((F.col("kind") == "offersign") & (F.col("active") == 1) & day_range("event_time", start, end))
     subs = t.submissions.select("submission_id", F.col("job_id").alias("s_job_id"),
                                 F.col("candidate_id").alias("s_candidate_id"))
     jobs = t.job_orders.select(F.col("job_id").alias("j_job_id"), "job_title", F.col("client_id").alias("j_client_id"))
@@ -59,7 +60,7 @@ def pending_amount(amount="invoice_amount", received="payment_received"):
 
 def invoice_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFAULT.end) -> DataFrame:
     """Invoices raised in the period with job title, client name and owning recruiter."""
-    inv = t.invoices.filter(in_range(F.to_date("date_added"), start, end))
+    inv = t.invoices.filter(day_range("date_added", start, end))
     jobs = t.job_orders.select(F.col("job_id").alias("j_job_id"), "job_title")
     comp = t.companies.select(F.col("client_id").alias("c_client_id"), F.col("name").alias("client_name"))
     out = (inv.join(jobs, F.col("job_id") == F.col("j_job_id"), "left")
@@ -86,7 +87,7 @@ def invoice_splits(invoices: DataFrame) -> DataFrame:
 
 def invoice_split_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFAULT.end) -> DataFrame:
     """Each recruiter's credited share of the invoices raised in the period."""
-    inv = t.invoices.filter(in_range(F.to_date("date_added"), start, end))
+    inv = t.invoices.filter(day_range("date_added", start, end))
     sp = invoice_splits(inv).join(_recruiter_names(t), F.col("split_user_id") == F.col("r_user_id"))
     out = sp.select("invoice_id", "split_no", F.col("split_user_id").alias("user_id"), "consultant",
                     F.col("split_role").alias("role"), F.col("split_revenue").alias("revenue"),
@@ -99,7 +100,7 @@ def open_assignments(t: Tables, start: dt.date = DEFAULT.start, recent: dt.date
     """Split credit on invoices collected since ``start``, or unpaid and raised or sent since ``recent``."""
     received = (F.col("status") == "Received") & (F.col("payment_received_date") >= lit_date(start))
     not_received = F.col("status").isNull() | (F.col("status") != "Received")
-    unpaid = not_received & ((F.col("sent_date") >= lit_date(recent)) | (F.to_date("date_added") >= lit_date(recent)))
+    unpaid = not_received & ((F.col("sent_date") >= lit_date(recent)) | day_range("date_added", recent, None))
     inv = t.invoices.filter(F.coalesce(received, F.lit(False)) | F.coalesce(unpaid, F.lit(False))).withColumn(
         "received", F.coalesce(received, F.lit(False)))
     rec = t.recruiters.select(F.col("user_id").alias("r_user_id"))
@@ -123,7 +124,7 @@ def latest_active_offer_per_submission(t: Tables) -> DataFrame:
 
 def onboard_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFAULT.end) -> DataFrame:
     """Onboardings in the period with submission, job, client, candidate and the active offer."""
-    ob = t.activities_of("onboard").filter(in_range(F.to_date("event_time"), start, end))
+    ob = t.activities_where((F.col("kind") == "onboard") & (F.col("active") == 1) & day_range("event_time", start, end))
     subs = t.submissions.select("submission_id", F.col("job_id").alias("s_job_id"),
                                 F.col("candidate_id").alias("s_candidate_id"))
     jobs = t.job_orders.select(F.col("job_id").alias("j_job_id"), F.col("client_id").alias("j_client_id"))
@@ -162,10 +163,18 @@ def forecast_assignment_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt
 
 def activity_events(t: Tables, start: dt.date | None = DEFAULT.start, end: dt.date | None = DEFAULT.end) -> DataFrame:
     """The stacked event table with the interview ``round`` kept as a working column."""
+    return t.derived(("events", start, end), lambda: _activity_events(t, start, end))
+
+
+def _activity_events(t: Tables, start: dt.date | None, end: dt.date | None) -> DataFrame:
     subs = t.submissions.select(F.col("submission_id").alias("s_submission_id"),
                                 F.col("user_id").alias("s_user_id"), F.col("job_id").alias("s_job_id"))
-    acts = t.activities_where((F.col("active") == 1) & F.col("kind").isin("cvsent", "clientinterview",
-                                                                                  "offersign"))
+    # CVs are dated by when they were logged, other steps by when they happened;
+    # the per-kind ranges are plain comparisons, so they reach the Parquet scan.
+    dated = (((F.col("kind") == "cvsent") & day_range("date_added", start, end))
+             | (F.col("kind").isin("clientinterview", "offersign") & day_range("event_time", start, end)))
+    acts = t.activities_where((F.col("active") == 1) & F.col("kind").isin("cvsent", "clientinterview", "offersign")
+                              & dated)
     event_date = F.when(F.col("kind") == "cvsent", F.to_date("date_added")).otherwise(F.to_date("event_time"))
     acts = acts.withColumn("event_date", event_date).filter(in_range("event_date", start, end))
     acts = acts.join(subs, F.col("submission_id") == F.col("s_submission_id"), "left")
@@ -178,8 +187,8 @@ def activity_events(t: Tables, start: dt.date | None = DEFAULT.start, end: dt.da
     ob = t.submissions.filter(in_range("onboard_date", start, end)).select(
         F.lit("onboard").alias("kind"), F.col("submission_id").alias("event_id"), "user_id",
         F.col("onboard_date").alias("event_date"), "job_id", "submission_id", F.lit(None).cast("int").alias("round"))
-    jb = t.job_orders.filter(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1).withColumn(
-        "event_date", F.to_date("date_added")).filter(in_range("event_date", start, end)).select(
+    jb = t.job_orders.filter((F.coalesce(F.col("is_deleted"), F.lit(0)) != 1) & day_range("date_added", start, end)).withColumn(
+        "event_date", F.to_date("date_added")).select(
         F.lit("job").alias("kind"), F.col("job_id").alias("event_id"), F.col("added_by_id").alias("user_id"),
         "event_date", "job_id", F.lit(None).cast("bigint").alias("submission_id"),
         F.lit(None).cast("int").alias("round"))
@@ -241,15 +250,15 @@ def collection_by_consultant(t: Tables, start: dt.date = DEFAULT.start) -> DataF
 
 def relevant_users(t: Tables, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
     """Recruiters that matter for reporting: active, or with activity in the last 365 days."""
-    since = F.date_sub(lit_date(as_of), 365)
+    since_day = as_of - dt.timedelta(days=365)
     acts = t.activities
-    cv = acts.filter((F.col("kind") == "cvsent") & (F.to_date("date_added") >= since)).select("user_id")
-    jobs = t.job_orders.filter(F.to_date("date_added") >= since).select(F.col("added_by_id").alias("user_id"))
-    offers = acts.filter((F.col("kind") == "offersign") & (F.to_date("event_time") >= since)).select("user_id")
-    inv = invoice_splits(t.invoices.filter(F.to_date("date_added") >= since).select("invoice_id", "splits")).select(
+    cv = acts.filter((F.col("kind") == "cvsent") & day_range("date_added", since_day, None)).select("user_id")
+    jobs = t.job_orders.filter(day_range("date_added", since_day, None)).select(F.col("added_by_id").alias("user_id"))
+    offers = acts.filter((F.col("kind") == "offersign") & day_range("event_time", since_day, None)).select("user_id")
+    inv = invoice_splits(t.invoices.filter(day_range("date_added", since_day, None)).select("invoice_id", "splits")).select(
         F.col("split_user_id").alias("user_id"))
     subs = t.submissions.select(F.col("submission_id").alias("s_id"), F.col("user_id").alias("owner"))
-    iv = acts.filter((F.col("kind") == "clientinterview") & (F.to_date("event_time") >= since)).select(
+    iv = acts.filter((F.col("kind") == "clientinterview") & day_range("event_time", since_day, None)).select(
         "submission_id").join(subs, F.col("submission_id") == F.col("s_id")).select(F.col("owner").alias("user_id"))
     keys = cv.unionByName(jobs).unionByName(offers).unionByName(inv).unionByName(iv).filter(
         F.col("user_id").isNotNull()).distinct().withColumnRenamed("user_id", "k_user_id")

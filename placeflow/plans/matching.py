@@ -108,7 +108,7 @@ def matched_keys(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, tuple[Data
     units, inst = _units(t)
     ck = candidate_keys(t.candidates)
     minima = _candidate_minima(ck)
-    matched = t.derived(("matched_keys",), lambda: _match_tiers(units, ck, *minima))
+    matched = t.derived(("matched_keys",), lambda: _match_tiers(units, ck, *minima), checkpoint=True)
     return matched, inst, ck, minima
 
 

@@ -46,7 +46,7 @@ def chart_nodes(charts: DataFrame) -> DataFrame:
 
 def current_nodes(t: Tables) -> DataFrame:
     """Classified nodes of the current charts, parsed once per run."""
-    return t.derived(("current_nodes",), lambda: chart_nodes(current_charts(t.org_charts)))
+    return t.derived(("current_nodes",), lambda: chart_nodes(current_charts(t.org_charts)), checkpoint=True)
 
 
 def org_chart_nodes(t: Tables) -> DataFrame:

@@ -67,22 +67,21 @@ class Tables:
         out = Tables(self.spark, self.path, frames)
         return out
 
-    def derived(self, key: tuple, build: Callable[[], DataFrame], materialize: bool = True) -> DataFrame:
+    def derived(self, key: tuple, build: Callable[[], DataFrame], checkpoint: bool = False) -> DataFrame:
         """A result shared by several reports, built once per ``Tables``.
 
-        With ``materialize`` the result is checkpointed into the shared folder
-        named by ``spark.checkpoint.dir``: later plans read it back instead of
-        recomputing (and re-planning) its lineage, and a lost executor does
-        not force recomputation from the raw tables.
+        The result is persisted (memory, spilling to disk): the first job that
+        needs it computes it, later plans read the stored blocks, and a lost
+        executor's blocks are recomputed from lineage. With ``checkpoint`` the
+        result is also written to the shared folder named by
+        ``spark.checkpoint.dir`` and its lineage is cut; that is worth it where
+        recomputation would re-run Python code.
         """
         if key not in self._derived:
-            df = build()
-            if materialize:
+            df = build().persist(StorageLevel.MEMORY_AND_DISK)
+            if checkpoint:
                 from placeflow.session import shared_dir
                 shared_dir(self.spark)
-                # Persist first so that writing the checkpoint reuses the rows
-                # computed by the eager action instead of computing them again.
-                df.persist(StorageLevel.MEMORY_AND_DISK)
                 checkpointed = df.checkpoint(eager=True)
                 df.unpersist()
                 df = checkpointed
