@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import (
@@ -141,7 +141,7 @@ def revenue_by_consultant(t: Tables, deals: DataFrame | None = None) -> DataFram
     )
     names = t.recruiters.select(F.col("user_id").alias("r_user_id"), display_name().alias("r_name"))
     out = per_user.join(names, per_user.user_id == names.r_user_id, "left")
-    from pyspark.sql import Window
+    # One row per recruiter: the ranking window sees a dimension-sized table.
     w = Window.orderBy(F.col("total_fee").desc(), F.col("user_id").asc_nulls_last())
     out = out.select(
         "user_id",
@@ -181,9 +181,8 @@ def kpi_dashboard(t: Tables, deals: DataFrame | None = None) -> DataFrame:
     )
     clients = d.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).agg(
         F.count(F.lit(1)).alias("clients"), F.count_if(F.col("n") >= 2).alias("repeat"))
-    top = d.groupBy("user_id").agg(F.sum("fee_amount").alias("fee")).agg(
-        F.max_by(F.col("user_id"), F.struct(F.col("fee"), F.when(F.col("user_id").isNull(), F.lit(None))
-                                            .otherwise(-F.col("user_id")))).alias("top_user_id"))
+    top = d.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("fee_amount").alias("fee")).agg(
+        F.max_by(F.col("user_id"), F.struct(F.col("fee"), -F.col("user_id"))).alias("top_user_id"))
     out = base.crossJoin(clients).crossJoin(top).select(
         "deal_count", "avg_fee_rate", "avg_collection_days",
         pct("repeat", "clients").alias("client_retention"), "top_user_id")
