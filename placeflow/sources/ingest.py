@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def checked(t: Tables, table: str) -> DataFrame:
     return df.withColumn("reason", reason).drop("_found")
 
 
-def ats_extract_load(t: Tables, store: str) -> DataFrame:
+def ats_extract_load(t: Tables, store: str, parallel: int = 4) -> DataFrame:
     """Write each landed table typed to ``store/<table>`` and its rejected rows to ``store/quarantine/<table>``.
 
     Identical activity rows are kept once. Every write overwrites, so a rerun
@@ -48,14 +49,20 @@ def ats_extract_load(t: Tables, store: str) -> DataFrame:
     counts per table, read back from what was written.
     """
     spark = t.spark
-    stats = []
-    for table in ATS_TABLES:
+
+    def load(table: str) -> None:
         df = checked(t, table)
         good = df.filter(F.col("reason").isNull()).drop("reason")
         if table == "activities":
             good = good.distinct()
         df.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store}/quarantine/{table}")
         good.write.mode("overwrite").parquet(f"{store}/{table}")
+
+    # The tables load independently; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(load, ATS_TABLES))
+    stats = []
+    for table in ATS_TABLES:
         read = t.table(table).agg(F.count(F.lit(1)).alias("rows_read"))
         quarantined = spark.read.parquet(f"{store}/quarantine/{table}").agg(
             F.count(F.lit(1)).alias("rows_quarantined"))
