@@ -7,6 +7,7 @@ scans, so column pruning and filter pushdown reach the files. Tests build a
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
@@ -40,6 +41,8 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[tuple, DataFrame] = {}
         self._scalars: dict[tuple, dict] = {}
+        # Persisted shared results are released when this object is garbage.
+        weakref.finalize(self, _release, self._derived)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Tables":
@@ -114,11 +117,27 @@ class Tables:
         return self.activities_where(cond)
 
 
+def _release(derived: dict) -> None:
+    for df in derived.values():
+        try:
+            df.unpersist()
+        except Exception:
+            pass
+    derived.clear()
+
+
+def keep_tables(df: DataFrame, t: "Tables") -> DataFrame:
+    """Keep ``t`` (and the shared results it persisted) alive as long as ``df`` is in use."""
+    df._placeflow_tables = t
+    return df
+
+
 def job(fn: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """Wrap a ``Tables -> DataFrame`` report as a ``(spark, path)`` job with defaults."""
 
     def run(spark: SparkSession, path: str) -> DataFrame:
-        return fn(Tables.at(spark, path))
+        t = Tables.at(spark, path)
+        return keep_tables(fn(t), t)
 
     run.report = fn
     run.__name__ = f"{fn.__name__}_job"
