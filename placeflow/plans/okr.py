@@ -133,6 +133,10 @@ RULE_COLUMNS = (
 
 def okr_sheet_rules(t: Tables) -> DataFrame:
     """OKR rule rows: person, rule name, period, points, thresholds, tiers, base amount and start ratio."""
+    return t.derived(("okr_rules",), lambda: _okr_sheet_rules(t), checkpoint=True)
+
+
+def _okr_sheet_rules(t: Tables) -> DataFrame:
     rows = okr_rule_rows(t)
     texts = rows.select("rule").distinct().withColumn("parsed", parse_rules(F.col("rule")))
     r = rows.join(texts, rows.rule.eqNullSafe(texts.rule)).drop(texts.rule).select("*", "parsed.*").drop("parsed")
@@ -200,6 +204,10 @@ okr_sheet_rules_job.report = okr_sheet_rules
 
 
 def _rules_with_users(t: Tables) -> DataFrame:
+    return t.derived(("okr_rules_users",), lambda: _resolve_rule_users(t))
+
+
+def _resolve_rule_users(t: Tables) -> DataFrame:
     rules = okr_sheet_rules(t).withColumn("month", F.regexp_extract("file_path", r"(\d{4}-\d{2})", 1))
     names = rules.select(F.col("consultant").alias("name")).filter(F.col("name").isNotNull()).distinct()
     resolved = resolve_names(names, t.recruiters).select(F.col("name").alias("r_name"), "user_id")
