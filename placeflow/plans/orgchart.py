@@ -185,8 +185,12 @@ def org_chart_monthly_report(t: Tables, month: str | None = None, history: str |
 
 def org_chart_monthly_report_job(spark, path: str) -> DataFrame:
     """Write this month's and last month's quality snapshots to the shared history and compare them."""
+    import hashlib
+
     from placeflow.session import shared_dir
-    return org_chart_monthly_report(Tables.at(spark, path), history=f"{shared_dir(spark)}/placeflow/chart_quality")
+    folder = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    return org_chart_monthly_report(Tables.at(spark, path),
+                                    history=f"{shared_dir(spark)}/placeflow/chart_quality/{folder}")
 
 
 org_chart_monthly_report_job.report = org_chart_monthly_report
