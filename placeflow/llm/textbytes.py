@@ -27,6 +27,8 @@ def _byte_values() -> np.ndarray:
 
 _VALUES = _byte_values()
 _IS_WORD = np.arange(256) > 32
+#: Bytes of letters and digits; all bytes of non-ASCII characters count as letters.
+LETTERS = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +73,14 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class Words:
-    """The words of some documents: ``start``, ``end`` (bytes), ``doc`` and ``hash`` per word."""
+    """The words of some documents: ``start``, ``end`` (bytes), ``doc`` and ``hash`` per word.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    ``kinds`` says of each byte whether it belongs to words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = _IS_WORD):
         inside = np.zeros(len(data) + 1, bool)
-        inside[:-1] = _IS_WORD[data]
+        inside[:-1] = kinds[data]
         edge = np.empty(len(data) + 1, bool)
         edge[:1] = inside[:1]
         np.not_equal(inside[1:], inside[:-1], out=edge[1:])
