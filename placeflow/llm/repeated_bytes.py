@@ -271,6 +271,17 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.array([x.as_py().decode(errors="ignore") for x in batch["kept"]], pa.string())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"])
+
+
+def without_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """doc_id and the text left of every document; characters that a removed string cut in two are dropped."""
+    return remove_repeated(docs, length).select("doc_id", "kept").mapInArrow(_as_text, "doc_id long, text string")
+
+
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept`` (the bytes left, which may cut a character) of every document.
 

@@ -24,7 +24,7 @@ copies. Columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -206,52 +206,50 @@ def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "family", "members", "copies", "shingles"])
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Links between records that met in a bucket and have similar sketches."""
-    left = records.select("id", "sketch", "paths")
-    final = None
+def path_buckets(records: DataFrame) -> DataFrame:
+    """(node, id, n): the bucket in which each record's path ends, in every run, with the bucket's size."""
+    members = records.select("id", F.posexplode(F.array(*[F.col("paths")[run * DEPTH] for run in range(RUNS)])).alias("run", "node"))
+    ended = None
     for depth in range(DEPTH):
-        nodes = F.explode(F.array(*[F.col("paths")[run * DEPTH + depth] for run in range(RUNS)])) if depth == 0 else None
-        if depth == 0:
-            members = left.select("id", nodes.alias("node"), F.lit(0).alias("run"))
-            members = left.select("id", F.posexplode(F.array(*[F.col("paths")[run * DEPTH] for run in range(RUNS)])).alias("run", "node"))
-        else:
-            members = members.join(left.select("id", "paths"), "id").select(
-                "id", "run", F.expr(f"paths[run * {DEPTH} + {depth}]").alias("node"))
+        if depth:
+            members = members.join(records.select("id", "paths"), "id").select("id", "run", F.expr(f"paths[run * {DEPTH} + {depth}]").alias("node"))
         counts = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         members = cut(members.join(counts, "node"))
         small = members if depth == DEPTH - 1 else members.where(F.col("n") <= BLOCK)
-        final = small if final is None else final.union(small)
+        ended = small if ended is None else ended.union(small)
         members = members.where(F.col("n") > BLOCK).drop("n")
         if members.limit(1).count() == 0:
             break
-    blocks = in_blocks(final.join(left.select("id", "sketch"), "id"), "node", "n")
-    return blocks.select("node", "i", "j", "id", "sketch").mapInArrow(_alike, "u long, v long").distinct()
+    return ended.select("node", "id", "n")
 
 
-def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id, class_id (smallest doc_id of the class) and links (number of documents at least so similar) per document."""
-    found = cut(docs.select("doc_id", "text").mapInArrow(_records, _RECORD))
+def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Classes and links of ``docs`` among the records that ``buckets`` brings together; ``found`` holds their sets' keys and sketches."""
     keys = ["first_key", "second_key", "size"]
-    equal = found.groupBy(keys).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    equal = cut(equal)
-    records = found.join(equal.where("size > 0").select("id", "copies"), F.col("doc_id") == F.col("id")).select("id", "copies", "sketch", "paths")
-    families = components(_candidates(records))
-    families = cut(families.select(F.col("node").alias("id"), F.col("root").alias("family")))
+    equal = cut(found.groupBy(keys).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    records = found.join(equal.where("size > 0").select("id"), F.col("doc_id") == F.col("id")).drop("doc_id", *keys)
+    blocks = in_blocks(buckets(records).join(records.select("id", "sketch"), "id"), "node", "n")
+    candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(_alike, "u long, v long").distinct()
+    families = cut(components(candidates).select(F.col("node").alias("id"), F.col("root").alias("family")))
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
     families = families.join(sizes, "family").join(equal.select("id", "copies"), "id")
     sets = docs.select(F.col("doc_id").alias("id"), "text").join(families, "id").mapInArrow(
         _set_bytes, "id long, family long, members long, copies long, shingles binary")
-    linked = in_blocks(sets, "family", "members").select("family", "i", "j", "id", "own", "copies", "shingles").mapInArrow(
-        _linked(similarity), "id long, links long, root long")
-    linked = cut(linked)
-    classes = components(linked.select(F.col("id").alias("u"), F.col("root").alias("v")))
+    linked = cut(in_blocks(sets, "family", "members").select("family", "i", "j", "id", "own", "copies", "shingles").mapInArrow(
+        _linked(similarity), "id long, links long, root long"))
+    roots = components(linked.select(F.col("id").alias("u"), F.col("root").alias("v")))
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
-    records = equal.join(classes, F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
+    records = equal.join(roots, F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
         *keys, F.coalesce("root", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return found.select("doc_id", *keys).join(records, keys).select("doc_id", "class_id", "links")
 
 
+def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id, class_id (smallest doc_id of the class) and links (number of documents at least so similar) per document."""
+    found = cut(docs.select("doc_id", "text").mapInArrow(_records, _RECORD))
+    return classes(docs, found, path_buckets, similarity)
+
+
 def similar_texts_job(spark: SparkSession, path: str) -> DataFrame:
     """The class of near copies and the number of links of every document."""
     return similar_texts(read(spark, path, "documents"))

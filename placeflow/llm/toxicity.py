@@ -2,12 +2,14 @@
 
 The network reads windows of ``WINDOW`` words. Each word enters as itself and as
 its runs of four characters, so that unseen forms of a known word still count.
+It knows the ``KNOWN`` words and as many runs whose documents differ most in their
+labels; all others share one input, so that chance words cannot be learned by heart.
 Attention pools the states of a window into one score. Windows overlap, every
 window of a text is scored, and the highest one is the document's score.
 
 Training is in numpy, on up to ``SAMPLE`` labelled documents of each class: first
 every window with its document's label, then only each document's highest window.
-The cut between the classes is set to separate the sample's documents best.
+A fifth of the sample is held back to set the cut between the classes.
 
 Null, empty and wordless texts have no window and score 0. Without labelled
 documents of both classes every text scores 0. Columns other than ``doc_id`` and
@@ -30,20 +32,22 @@ from placeflow.llm.tables import read
 SAMPLE = 1500
 WINDOW, STRIDE = 64, 48
 HIDDEN = 8
-BUCKETS = 1 << 14
+KNOWN = 2048
+#: Standard errors between the labels' shares of documents from which on a word is known.
+LEAST_GAIN = 4.5
 _GRAM = 4
 _BATCH = 128
 _U = np.uint64
 
 
 class Vocabulary:
-    """The distinct words of some documents with their buckets, and each word's place in ``number``."""
+    """The distinct words of some documents with their runs of characters, and each word's place in ``number``."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         words = tb.Words(data, offsets, tb.LETTERS)
         self.doc = words.doc
         found, first, self.number = np.unique(words.hash, return_index=True, return_inverse=True)
-        self.word = (found % _U(BUCKETS)).astype(np.int64)
+        self.words = found
         start, size = words.start[first], words.end[first] - words.start[first]
         place = np.cumsum(size + 2) - size - 2
         text = np.full(int((size + 2).sum()) + _GRAM, 32, np.uint8)  # a space on either side
@@ -52,7 +56,11 @@ class Vocabulary:
         for k in range(_GRAM):
             hashed = hashed * _U(0x9E3779B97F4A7C15) + value[k:len(text) - _GRAM + 1 + k]
         self.count = np.maximum(size + 3 - _GRAM, 1)
-        self.gram = (tb.mix(hashed)[tb.ragged(place, self.count)] % _U(BUCKETS)).astype(np.int64)
+        self.grams = tb.mix(hashed)[tb.ragged(place, self.count)]
+
+    def known(self, words: np.ndarray, grams: np.ndarray) -> None:
+        """Number words and runs by their place in the model's sorted lists; others get the number after the last."""
+        self.word, self.gram = _place(self.words, words), _place(self.grams, grams)
 
     def projected(self, words: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """Gate inputs of each distinct word, and of the padding after them."""
@@ -64,6 +72,28 @@ class Vocabulary:
         return out
 
 
+def _place(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(known, values)
+    return np.where(np.append(known, _U(0))[at] == values, at, len(known))
+
+
+def telling(values: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Up to KNOWN values, sorted, whose share of documents differs most between the labels, measured in standard errors."""
+    order = np.lexsort((docs, values))
+    values, docs = values[order], docs[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (docs[1:] != docs[:-1])
+    values, docs = values[new], docs[new]
+    found, own = np.unique(values, return_inverse=True)
+    one, all_ = np.bincount(own, labels[docs], len(found)), np.bincount(own, minlength=len(found))
+    n, positive = len(labels), labels.sum()
+    share = all_ / n
+    error = np.sqrt(share * (1 - share) * (1 / positive + 1 / (n - positive))) + 1e-9
+    gain = np.abs(one / positive - (all_ - one) / (n - positive)) / error
+    order = np.lexsort((found, -gain))[:KNOWN]
+    return np.sort(found[order[(gain[order] >= LEAST_GAIN) & (all_[order] > 3)]])
+
+
 def windows(vocabulary: Vocabulary, docs: int) -> tuple[np.ndarray, np.ndarray]:
     """(distinct words [position, window], document of each window); the padding's number is that after the last word."""
     first = np.searchsorted(vocabulary.doc, np.arange(docs + 1))
@@ -72,8 +102,8 @@ def windows(vocabulary: Vocabulary, docs: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(docs), count)
     start = first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
     position = start + np.arange(WINDOW)[:, None]
-    number = np.append(vocabulary.number, len(vocabulary.word))
-    return np.where(position < first[owner + 1], number[np.minimum(position, len(number) - 1)], len(vocabulary.word)), owner
+    number = np.append(vocabulary.number, len(vocabulary.words))
+    return np.where(position < first[owner + 1], number[np.minimum(position, len(number) - 1)], len(vocabulary.words)), owner
 
 
 class Scorer:
@@ -81,7 +111,7 @@ class Scorer:
         random = np.random.default_rng(seed)
         normal = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
         self.layers = [Layer(HIDDEN, random), Layer(HIDDEN, random)]
-        self.weights = {"words": normal(BUCKETS, 6 * HIDDEN, scale=0.02), "grams": normal(BUCKETS, 6 * HIDDEN, scale=0.1), "attention": normal(2 * HIDDEN, scale=0.3),
+        self.weights = {"words": normal(KNOWN + 1, 6 * HIDDEN, scale=0.1), "grams": normal(KNOWN + 1, 6 * HIDDEN, scale=0.1), "attention": normal(2 * HIDDEN, scale=0.3),
                         "out": normal(2 * HIDDEN, scale=0.3), "bias": np.zeros(1, np.float32), "r0": self.layers[0].recurrent, "r1": self.layers[1].recurrent}
 
     def _pool(self, state: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +126,7 @@ class Scorer:
     def _step(self, data: Vocabulary, codes: np.ndarray, labels: np.ndarray, optimizer: Adam) -> None:
         used, own = np.unique(codes, return_inverse=True)
         own = own.reshape(codes.shape)
-        last = len(data.word)
+        last = len(data.words)
         used = used[used < last]
         starts = np.cumsum(data.count) - data.count
         few = Vocabulary.__new__(Vocabulary)
@@ -136,42 +166,58 @@ class Scorer:
             n = part.shape[1]
             ahead = states(self.weights["r0"], lambda t, part=part: np.ascontiguousarray(sides[0].take(part[t], axis=0).T), WINDOW, n)
             back = states(self.weights["r1"], lambda t, part=part: np.ascontiguousarray(sides[1].take(part[WINDOW - 1 - t], axis=0).T), WINDOW, n)
-            out[k:k + width] = self._pool(np.concatenate([ahead, back[::-1]], axis=1), part != len(vocabulary.word))[0]
+            out[k:k + width] = self._pool(np.concatenate([ahead, back[::-1]], axis=1), part != len(vocabulary.words))[0]
         return out
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Highest window's score of each document, 0 without words."""
         docs = len(offsets) - 1
         vocabulary = Vocabulary(data, offsets)
+        vocabulary.known(*self.lists)
         codes, owner = windows(vocabulary, docs)
         highest = np.full(docs, -np.inf)
         np.maximum.at(highest, owner, self.logits(vocabulary, codes))
         return 1 / (1 + np.exp(-np.clip(highest, -700, 30)))
 
-    def train(self, texts: list[str], labels: np.ndarray, steps: int = 250, seed: int = 3) -> None:
+    @staticmethod
+    def _lists(vocabulary: Vocabulary, docs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words and runs of characters that the model knows."""
+        number = np.full(len(labels), -1)
+        number[docs] = np.arange(len(docs))
+        pairs = np.unique(np.stack([number[vocabulary.doc], vocabulary.number]), axis=1)
+        doc, word = pairs[:, pairs[0] >= 0]
+        starts = np.cumsum(vocabulary.count) - vocabulary.count
+        grams = vocabulary.grams[tb.ragged(starts[word], vocabulary.count[word])]
+        return telling(vocabulary.words[word], doc, labels[docs]), telling(grams, np.repeat(doc, vocabulary.count[word]), labels[docs])
+
+    def train(self, texts: list[str], labels: np.ndarray, steps: int = 150, seed: int = 3) -> None:
         data, offsets = tb.utf8(pa.array(texts, pa.string()))
         vocabulary = Vocabulary(data, offsets)
         codes, owner = windows(vocabulary, len(texts))
         random, optimizer = np.random.default_rng(seed), Adam(self.weights, 0.01)
         usable = np.unique(owner)
-        classes = [usable[labels[usable] == k] for k in (0, 1)]
+        classes = [random.permutation(usable[labels[usable] == k]) for k in (0, 1)]
         if not all(map(len, classes)):
             raise ValueError("both classes need a text with words")
+        kept = np.concatenate([c[:max(len(c) // 5, 1)] for c in classes])
+        classes = [c[len(c) // 5:] for c in classes]
+        self.lists = self._lists(vocabulary, np.concatenate(classes), labels)
+        vocabulary.known(*self.lists)
         first = np.searchsorted(owner, np.arange(len(texts) + 1))
-        for round_ in range(3):
+        for round_ in range(4):
             if round_:
                 logit = self.logits(vocabulary, codes)
                 order = np.lexsort((logit, owner))
                 top = np.zeros(len(texts), np.int64)
                 top[owner[order]] = order  # the last of a document is its highest
-            for step in range(steps if not round_ else steps // 2):
+            for step in range(steps if round_ else steps // 2):
                 chosen = np.concatenate([random.choice(c, _BATCH // 2) for c in classes])
                 any_ = first[chosen] + (random.random(_BATCH) * (first[chosen + 1] - first[chosen])).astype(np.int64)
                 picked = np.where((labels[chosen] == 0) & (random.random(_BATCH) < 0.5), any_, top[chosen]) if round_ else any_
                 self._step(vocabulary, codes[:, picked], labels[chosen], optimizer)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, owner, self.logits(vocabulary, codes))
-        self.weights["bias"] -= np.float32(_cut(highest[usable], labels[usable]))
+        self.weights["bias"] -= np.float32(_cut(highest[kept], labels[kept]))
 
 
 def _cut(logit: np.ndarray, labels: np.ndarray) -> float:
@@ -203,11 +249,11 @@ def score(docs: DataFrame, model: Scorer | None) -> DataFrame:
     """doc_id and score (0 to 1) of every document."""
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    weights = model.weights
+    weights, lists = model.weights, model.lists
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Scorer()
-        network.weights = weights
+        network.weights, network.lists = weights, lists
         for batch in batches:
             data, offsets = tb.utf8(batch["text"])
             for a, b in tb.slices(offsets, 8_000_000):
