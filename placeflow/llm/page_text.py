@@ -173,8 +173,9 @@ def render(top: Node) -> list[str]:
                 lines.add([lines.now.rstrip()])
                 lines.now = ""
             elif child.tag == "table":
-                _outside(child, stack, lines)
                 lines.end(1)
+                _outside(child, lines)
+                lines.end()
                 lines.add(_table(child))
                 lines.end(1)
             elif child.tag in BLOCKS:
@@ -186,7 +187,7 @@ def render(top: Node) -> list[str]:
     return lines.done
 
 
-def _outside(table: Node, stack: list, lines: Lines) -> None:
+def _outside(table: Node, lines: Lines) -> None:
     """Text of a table that stands in no cell, such as its caption, comes first."""
     for child in table.children:
         if isinstance(child, str):
