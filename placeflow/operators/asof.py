@@ -32,7 +32,7 @@ def interval_asof(facts: DataFrame, intervals: DataFrame, *, fact_id: str, key:
         F.col(interval_id).alias("_iid"), F.col(key).alias("_key"),
         F.col(start).alias("_s"), F.col(end).alias("_e"),
         *[F.col(r).alias(f"_r{i}") for i, r in enumerate(rank)],
-    ).filter(F.col("_s").isNotNull())
+    ).filter(F.col("_s").isNotNull() & (F.col("_e").isNull() | (F.col("_e") >= F.col("_s"))))
     iv = iv.crossJoin(F.broadcast(bounds)).filter(
         (F.col("_s") <= F.col("_hi")) & (F.col("_e").isNull() | (F.col("_e") >= F.col("_lo"))))
     iv = iv.withColumn("_m", F.explode(F.sequence(

@@ -39,17 +39,15 @@ def _text(node: dict, key: str) -> str:
 
 
 def walk_chart(content) -> dict:
-    """Shape and pre-order non-blank nodes of one chart; ``parsed`` is False for bad JSON."""
+    """Shape and pre-order non-blank nodes of one chart; ``parsed`` is False for bad JSON and for nesting beyond what Python's parser takes. JSON without roots is a chart of no nodes."""
     empty = {"parsed": False, "node_count": 0, "max_depth": 0, "root_count": 0, "first_roots": [], "nodes": []}
     if not isinstance(content, str):
         return empty
     try:
         data = json.loads(content)
-    except ValueError:
+    except (ValueError, RecursionError):
         return empty
-    if not isinstance(data, dict):
-        return empty
-    roots = data.get("roots")
+    roots = data.get("roots") if isinstance(data, dict) else None
     roots = [r for r in roots if isinstance(r, dict)] if isinstance(roots, list) else []
     nodes, count, max_depth = [], 0, 0
     stack = [(r, 0) for r in reversed(roots)]
@@ -76,3 +74,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def parse_chart(content: pd.Series) -> pd.DataFrame:
     """Arrow-batched chart parser: one output struct per chart."""
     return pd.DataFrame([walk_chart(c) for c in content])
+
+
+# A filter on the result must not make Spark parse each chart a second time.
+parse_chart = parse_chart.asNondeterministic()

@@ -66,7 +66,7 @@ def invoice_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFA
     out = (inv.join(jobs, F.col("job_id") == F.col("j_job_id"), "left")
            .join(comp, F.col("client_id") == F.col("c_client_id"), "left")
            .join(_recruiter_names(t), F.col("user_id") == F.col("r_user_id"), "left"))
-    out = out.withColumn("consultant", F.coalesce("consultant", F.lit(""))).withColumn("pending", pending_amount())
+    out = out.withColumn("pending", pending_amount())
     return conform(out, "invoice_id bigint, job_id bigint, job_title string, client_id bigint, client_name string, "
                         "user_id bigint, consultant string, status string, invoice_amount decimal(18,2), "
                         "payment_received decimal(18,2), pending decimal(19,2), date_added timestamp, "

@@ -331,8 +331,8 @@ def offer_position_sync_store(t: Tables, store: str, start: dt.date = DEFAULT.st
 
 def offer_position_sync_job(spark, path: str) -> DataFrame:
     """Sync the period's offers into the positions table under the shared folder and return it."""
-    from placeflow.session import shared_dir
-    return offer_position_sync_store(Tables.at(spark, path), f"{shared_dir(spark)}/placeflow/positions")
+    from placeflow.session import store_dir
+    return offer_position_sync_store(Tables.at(spark, path), store_dir(spark, "positions", path))
 
 
 offer_position_sync_job.report = offer_position_sync

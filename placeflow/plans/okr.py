@@ -196,8 +196,8 @@ def _spec_pairs(spec: str) -> list[tuple[str, str]]:
 
 def okr_sheet_rules_job(spark, path: str) -> DataFrame:
     """Parse OKR workbooks into rules and store them in the shared folder as JSON."""
-    from placeflow.session import shared_dir
-    return okr_sheet_rules_store(Tables.at(spark, path), f"{shared_dir(spark)}/placeflow/okr_rules")
+    from placeflow.session import store_dir
+    return okr_sheet_rules_store(Tables.at(spark, path), store_dir(spark, "okr_rules", path))
 
 
 okr_sheet_rules_job.report = okr_sheet_rules

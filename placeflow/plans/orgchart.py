@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, display_name, lit_date
-from placeflow.functions.rules import node_category, node_category_head, node_category_tail
+from placeflow.functions.rules import node_category
 from placeflow.operators.trees import parse_chart
 from placeflow.settings import DEFAULT
-from placeflow.sources.tables import Tables, job
+from placeflow.sources.tables import Tables, job, read_if_there
 
 NODE_COLUMNS = ("mapping_id bigint, node_no int, organization_id bigint, depth int, text string, note string, "
                 "category string")
@@ -55,11 +55,8 @@ def org_chart_nodes(t: Tables) -> DataFrame:
 
 
 def org_chart_english_rules(t: Tables) -> DataFrame:
-    """Category under the rules after the descriptive rule, for nodes the first six rules leave open."""
-    n = current_nodes(t)
-    txt = F.coalesce(F.col("text"), F.lit(""))
-    out = n.filter(node_category_head(txt).isNull()).withColumn("category", node_category_tail(txt))
-    return conform(out, "mapping_id bigint, node_no int, category string")
+    """Every node of the current charts with its category, without its text."""
+    return conform(current_nodes(t), "mapping_id bigint, node_no int, category string")
 
 
 def quality_from_nodes(nodes: DataFrame) -> DataFrame:
@@ -166,31 +163,24 @@ def compare_snapshots(cur: DataFrame, prev: DataFrame) -> DataFrame:
 def org_chart_monthly_report(t: Tables, month: str | None = None, history: str | None = None) -> DataFrame:
     """A month's chart quality snapshot compared with the previous calendar month's.
 
-    With ``history`` (a folder), both snapshots are written there as
-    ``month=YYYY-MM`` partitions, overwriting only those partitions, and the
-    comparison reads them back.
+    With ``history`` (a folder), the month's snapshot replaces the partition
+    ``month=YYYY-MM`` there, even if it is empty. The previous month is read from
+    its own partition if it was stored, and is never rewritten.
     """
     m = month or DEFAULT.as_of.strftime("%Y-%m")
     pm = _prev_month(_month_start(m)).strftime("%Y-%m")
     cur, prev = quality_snapshot(t, m), quality_snapshot(t, pm)
     if history is not None:
-        spark = t.spark
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        cur.unionByName(prev).write.mode("overwrite").partitionBy("month").parquet(history)
-        stored = spark.read.parquet(history)
-        cur = stored.filter(F.col("month") == m)
-        prev = stored.filter(F.col("month") == pm)
+        cur.drop("month").write.mode("overwrite").parquet(f"{history}/month={m}")
+        cur = t.spark.read.parquet(f"{history}/month={m}")
+        prev = read_if_there(t.spark, f"{history}/month={pm}") or prev
     return compare_snapshots(cur, prev)
 
 
 def org_chart_monthly_report_job(spark, path: str) -> DataFrame:
-    """Write this month's and last month's quality snapshots to the shared history and compare them."""
-    import hashlib
-
-    from placeflow.session import shared_dir
-    folder = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-    return org_chart_monthly_report(Tables.at(spark, path),
-                                    history=f"{shared_dir(spark)}/placeflow/chart_quality/{folder}")
+    """Write this month's quality snapshot to the shared history and compare it with last month's."""
+    from placeflow.session import store_dir
+    return org_chart_monthly_report(Tables.at(spark, path), history=store_dir(spark, "chart_quality", path))
 
 
 org_chart_monthly_report_job.report = org_chart_monthly_report

@@ -255,12 +255,19 @@ def position_real_cost_allocation(t: Tables, as_of: dt.date = DEFAULT.as_of) ->
     comp = t.companies.select(F.col("client_id").alias("k_client_id"), F.lower(strip("name")).alias("k_name"))
     pos_keys = p.select("deal_id", "job_id", "client_id").join(
         comp, F.col("client_id") == F.col("k_client_id"), "left")
-    by_job = linked.join(pos_keys, F.col("ref_job") == F.col("job_id")).select("deal_id", "source_file", "row_no",
-                                                                               "amount")
-    by_client = linked.join(pos_keys, F.col("ref_client") == F.col("k_name")).select("deal_id", "source_file",
-                                                                                     "row_no", "amount")
-    linked_cost = by_job.unionByName(by_client).distinct().groupBy(F.col("deal_id").alias("l_deal_id")).agg(
-        F.sum("amount").cast("double").alias("linked_cost"))
+    # Lines are summed per job and per client before they meet positions; a line that
+    # names both the job and the client of a position is in both sums and counts once.
+    by_job = linked.groupBy("ref_job").agg(F.sum("amount").alias("job_sum"))
+    by_client = linked.filter("ref_client <> ''").groupBy("ref_client").agg(F.sum("amount").alias("client_sum"))
+    by_both = linked.filter("ref_client <> ''").groupBy(F.col("ref_job").alias("b_job"), F.col("ref_client").alias("b_client")).agg(
+        F.sum("amount").alias("both_sum"))
+    zero = F.lit(0)
+    linked_cost = (pos_keys.join(by_job, F.col("job_id") == F.col("ref_job"), "left")
+                   .join(by_client, F.col("k_name") == F.col("ref_client"), "left")
+                   .join(by_both, (F.col("job_id") == F.col("b_job")) & (F.col("k_name") == F.col("b_client")), "left")
+                   .select(F.col("deal_id").alias("l_deal_id"), (
+                       F.coalesce("job_sum", zero) + F.coalesce("client_sum", zero) - F.coalesce("both_sum", zero))
+                       .cast("double").alias("linked_cost")))
     unlinked = led.filter(~linked_flag).withColumn("month_start", F.trunc("booked_on", "month"))
     names = consultant_name_resolution(t).filter(F.col("user_id").isNotNull()).select(
         F.col("name").alias("n_name"), F.col("user_id").alias("o_user_id"))
@@ -274,7 +281,7 @@ def position_real_cost_allocation(t: Tables, as_of: dt.date = DEFAULT.as_of) ->
     fixed = fixed.join(heads, F.col("f_month") == F.col("month_start"), "left").select(
         "f_month", (F.col("fixed_total") / F.greatest(F.coalesce("headcount", F.lit(1)), F.lit(1))).alias("fixed_share"))
     months = p.filter(F.col("p_start").isNotNull() & (F.col("p_end") > F.col("p_start"))).crossJoin(
-        F.broadcast(bounds)).withColumn("m", F.explode(F.sequence(
+        F.broadcast(bounds)).filter((F.col("p_start") <= F.col("hi")) & (F.col("p_end") > F.col("lo"))).withColumn("m", F.explode(F.sequence(
             F.trunc(F.greatest("p_start", "lo"), "month"), F.trunc(F.least(F.date_sub("p_end", 1), "hi"), "month"),
             F.expr("INTERVAL 1 MONTH")))).filter(F.col("m").isNotNull())
     nxt = F.add_months("m", 1)

@@ -1,7 +1,7 @@
--- Shape of every chart whose content is a JSON object: walk the tree with a recursive query.
+-- Shape of every chart whose content parses as JSON: walk the tree with a recursive query.
 WITH RECURSIVE ok AS (
     SELECT mapping_id, organization_id, CAST(content AS JSON) AS j FROM org_charts
-    WHERE content IS NOT NULL AND json_valid(content) AND json_type(CAST(content AS JSON)) = 'OBJECT'
+    WHERE content IS NOT NULL AND json_valid(content)
 ), rr AS (
     SELECT mapping_id, organization_id,
            list_filter(CASE WHEN json_type(j -> 'roots') = 'ARRAY' THEN CAST(j -> 'roots' AS JSON[]) ELSE [] END,

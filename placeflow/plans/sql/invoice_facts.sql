@@ -1,5 +1,6 @@
 SELECT i.invoice_id, i.job_id, j.job_title, i.client_id, c.name AS client_name, i.user_id,
-       trim(COALESCE(r.english_name, '') || ' ' || COALESCE(r.chinese_name, '')) AS consultant,
+       CASE WHEN r.user_id IS NOT NULL
+            THEN trim(COALESCE(r.english_name, '') || ' ' || COALESCE(r.chinese_name, '')) END AS consultant,
        i.status, i.invoice_amount, i.payment_received,
        CAST(COALESCE(i.invoice_amount, 0) - COALESCE(i.payment_received, 0) AS DECIMAL(19,2)) AS pending,
        i.date_added, i.sent_date, i.payment_received_date

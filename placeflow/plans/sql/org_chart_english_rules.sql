@@ -1,3 +1,2 @@
 -- uses: org_chart_nodes
 SELECT mapping_id, node_no, category FROM org_chart_nodes
-WHERE category NOT IN ('empty', 'template', 'symbols', 'abbreviation', 'department', 'descriptive')

@@ -7,6 +7,7 @@ outlive a task or cut lineage: the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,11 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, memory: str = "
     return spark
 
 
+def store_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """The shared folder for the tables of one ``kind`` that come from the folder ``source``."""
+    return f"{shared_dir(spark)}/placeflow/{kind}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -76,8 +76,8 @@ def ats_extract_load(t: Tables, store: str, parallel: int = 4) -> DataFrame:
 
 def ats_extract_load_job(spark: SparkSession, path: str) -> DataFrame:
     """Load the extracts in ``path`` into typed tables under the shared folder and report the counts."""
-    from placeflow.session import shared_dir
-    return ats_extract_load(Tables.at(spark, path), f"{shared_dir(spark)}/placeflow/ats")
+    from placeflow.session import store_dir
+    return ats_extract_load(Tables.at(spark, path), store_dir(spark, "ats", path))
 
 
 ats_extract_load_job.report = ats_extract_load
