@@ -9,6 +9,7 @@ control bytes; ASCII letters compare without case. Hashes are 64 bits wide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +93,20 @@ class Words:
             marks = np.sort(np.concatenate([marks, np.repeat(np.unique(both), 2)]))
         self.start, self.end = marks[0::2], marks[1::2]
         self.doc = np.searchsorted(offsets, self.start, side="right") - 1
-        scale = powers(_MULTIPLIER, len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * scale[:-1], out=sums[1:])
-        back = powers(pow(_MULTIPLIER, -1, 2**64), len(data) + 1)
-        self.hash = mix((sums[self.end] - sums[self.start]) * back[self.start])
+        self.hash = np.empty(len(self.start), np.uint64)
+        for a, b in slices(np.append(self.start, len(data)), 1 << 20) if len(self.start) else ():
+            first, last = self.start[a], self.end[b - 1]
+            scale, back = _scales(max(20, int(last - first).bit_length()))
+            sums = np.zeros(last - first + 1, np.uint64)
+            np.cumsum(_VALUES[data[first:last]] * scale[:last - first], out=sums[1:])
+            start = self.start[a:b] - first
+            self.hash[a:b] = mix((sums[self.end[a:b] - first] - sums[start]) * back[start])
+
+
+@lru_cache(maxsize=2)
+def _scales(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse for runs of fewer than 2**bits bytes."""
+    return powers(_MULTIPLIER, 1 << bits), powers(pow(_MULTIPLIER, -1, 2**64), 1 << bits)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,7 @@ KNOWN = 2048
 #: Standard errors between the labels' shares of documents from which on a word is known.
 LEAST_GAIN = 4.5
 _GRAM = 4
+_PARTS = 32
 _BATCH = 128
 _U = np.uint64
 
@@ -66,9 +67,10 @@ class Vocabulary:
         """Gate inputs of each distinct word, and of the padding after them."""
         out = np.zeros((len(self.word) + 1, words.shape[1]), np.float32)
         out[-1, [*range(HIDDEN), *range(3 * HIDDEN, 4 * HIDDEN)]] = PAD
-        if len(self.word):
-            starts = np.cumsum(self.count) - self.count
-            out[:-1] = np.add.reduceat(grams[self.gram], starts) / self.count[:, None] + words[self.word]
+        starts = np.concatenate([[0], np.cumsum(self.count)])
+        for a, b in tb.slices(starts, 100_000):  # runs of some thousand words at a time
+            runs = grams[self.gram[starts[a]:starts[b]]]
+            out[a:b] = np.add.reduceat(runs, starts[a:b] - starts[a]) / self.count[a:b, None] + words[self.word[a:b]]
         return out
 
 
@@ -77,21 +79,28 @@ def _place(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, _U(0))[at] == values, at, len(known))
 
 
-def telling(values: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Up to KNOWN values, sorted, whose share of documents differs most between the labels, measured in standard errors."""
+def telling(values: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values whose share of documents differs between the labels, and by how many standard errors."""
     order = np.lexsort((docs, values))
     values, docs = values[order], docs[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (docs[1:] != docs[:-1])
     values, docs = values[new], docs[new]
-    found, own = np.unique(values, return_inverse=True)
-    one, all_ = np.bincount(own, labels[docs], len(found)), np.bincount(own, minlength=len(found))
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    all_ = np.diff(np.append(first, len(values)))
+    one = np.add.reduceat(labels[docs], first) if len(first) else all_
     n, positive = len(labels), labels.sum()
     share = all_ / n
     error = np.sqrt(share * (1 - share) * (1 / positive + 1 / (n - positive))) + 1e-9
     gain = np.abs(one / positive - (all_ - one) / (n - positive)) / error
-    order = np.lexsort((found, -gain))[:KNOWN]
-    return np.sort(found[order[(gain[order] >= LEAST_GAIN) & (all_[order] > 3)]])
+    kept = (gain >= LEAST_GAIN) & (all_ > 3)
+    return values[first][kept], gain[kept]
+
+
+def _known(parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The KNOWN most telling values of all parts, sorted."""
+    values, gain = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return np.sort(values[np.lexsort((values, -gain))[:KNOWN]])
 
 
 def windows(vocabulary: Vocabulary, docs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,11 +193,16 @@ class Scorer:
         """The words and runs of characters that the model knows."""
         number = np.full(len(labels), -1)
         number[docs] = np.arange(len(docs))
-        pairs = np.unique(np.stack([number[vocabulary.doc], vocabulary.number]), axis=1)
-        doc, word = pairs[:, pairs[0] >= 0]
-        starts = np.cumsum(vocabulary.count) - vocabulary.count
-        grams = vocabulary.grams[tb.ragged(starts[word], vocabulary.count[word])]
-        return telling(vocabulary.words[word], doc, labels[docs]), telling(grams, np.repeat(doc, vocabulary.count[word]), labels[docs])
+        words = len(vocabulary.words)
+        pairs = np.unique(number[vocabulary.doc] * words + vocabulary.number)
+        doc, word = np.divmod(pairs[pairs >= 0], max(words, 1))
+        owner, grams = np.repeat(np.arange(words), vocabulary.count), []
+        for part in range(_PARTS):  # a share of the runs at a time, to bound the driver's memory
+            own = np.flatnonzero(vocabulary.grams % _U(_PARTS) == part)
+            count = np.bincount(owner[own], minlength=words)
+            found = vocabulary.grams[own[tb.ragged((np.cumsum(count) - count)[word], count[word])]]
+            grams.append(telling(found, np.repeat(doc, count[word]), labels[docs]))
+        return _known([telling(vocabulary.words[word], doc, labels[docs])]), _known(grams)
 
     def train(self, texts: list[str], labels: np.ndarray, steps: int = 150, seed: int = 3) -> None:
         data, offsets = tb.utf8(pa.array(texts, pa.string()))
