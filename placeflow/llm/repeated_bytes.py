@@ -37,7 +37,7 @@ from placeflow.llm.tables import cut, read, whole_groups
 LENGTH = 200
 GRAM = 32
 SLICE_BYTES = 2_000_000
-GROUP_ROWS = 16_384
+GROUP_ROWS = 4096
 #: Stretches of one anchor that a task refines together; larger groups are counted string by string instead.
 HOT_STRETCHES = 20_000
 
@@ -113,24 +113,23 @@ def refine(data: np.ndarray, length: int) -> np.ndarray:
     value = np.zeros(len(data) - width + 1, np.uint64)
     for k in range(width):
         value = (value << _U(8)) | data[k:len(data) - width + 1 + k]
-    pointer = np.arange(len(value))
-    active = pointer
-    keys: tuple[np.ndarray, ...] = (value,)
+    pointer = np.arange(len(value), dtype=np.uint32)
+    active, key = pointer, value
     while True:
-        order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-        new = np.ones(len(order), bool)
-        new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys]) if len(order) else new[1:]
-        head = np.flatnonzero(new)
-        sizes = np.diff(np.append(head, len(order)))
+        order = np.argsort(key)
+        key = key[order]
+        head = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        sizes = np.diff(np.append(head, len(key)))
         members = active[order]
+        del order, key
         pointer = pointer.copy()
         pointer[members] = np.repeat(members[head], sizes)
         if width == length:
             return pointer[:len(data) - length + 1]
         step = min(width, length - width)
-        shared = members[np.repeat(sizes, sizes) > 1]
-        active = np.sort(shared[shared + step < len(pointer)])
-        keys = (pointer[active], pointer[active + step])
+        shared = members[np.repeat(sizes > 1, sizes)]
+        active = np.sort(shared[shared + np.uint32(step) < len(pointer)])
+        key = pointer[active].astype(_U) << _U(32) | pointer[active + np.uint32(step)]
         width += step
 
 
