@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
 from placeflow.llm.recurrent import PAD, Adam, Layer, states
-from placeflow.llm.tables import read
+from placeflow.llm.tables import fitted, read
 
 SAMPLE = 300
 HIDDEN = 8
@@ -119,10 +119,14 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Labeller | None:
         return None
     chosen = [labelled.where(F.col("lang") == x).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for x in languages]
     ids = [r["doc_id"] for part in chosen for r in part.collect()]
-    rows = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang").toArrow().sort_by("doc_id").to_pydict()
-    model = Labeller(languages)
-    model.train([t.encode() for t in rows["text"]], np.array([languages.index(x) for x in rows["lang"]]))
-    return model
+
+    def train(rows: pa.Table) -> Labeller:
+        rows = rows.sort_by("doc_id").to_pydict()
+        model = Labeller(languages)
+        model.train([t.encode() for t in rows["text"]], np.array([languages.index(x) for x in rows["lang"]]))
+        return model
+
+    return fitted(labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang"), train)
 
 
 def identify(docs: DataFrame, model: Labeller | None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,21 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fitted(sample: DataFrame, train: Callable[[pa.Table], object]) -> object | None:
+    """What ``train`` makes of all rows of ``sample``, which must be bounded; None without rows.
+
+    It runs in one task rather than in the driver: the texts and the training's arrays
+    never enter the driver's memory, and a lost executor only repeats the task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(pa.Table.from_batches(held)))], pa.binary())], ["model"])
+
+    models = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(models[0]["model"]) if models else None
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
     """Tables of at least ``rows`` rows (the last may have fewer) that hold whole groups.
 

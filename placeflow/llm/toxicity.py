@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
 from placeflow.llm.recurrent import PAD, Adam, Layer, states
-from placeflow.llm.tables import read
+from placeflow.llm.tables import fitted, read
 
 SAMPLE = 1500
 WINDOW, STRIDE = 64, 48
@@ -253,10 +253,14 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Scorer | None:
         if not chosen:
             return None
         ids |= {r["doc_id"]: toxic for r in chosen}
-    rows = labelled.where(F.col("doc_id").isin(list(ids))).select("doc_id", "text").toArrow().sort_by("doc_id").to_pydict()
-    model = Scorer()
-    model.train(rows["text"], np.array([ids[i] for i in rows["doc_id"]]))
-    return model
+
+    def train(rows: pa.Table) -> Scorer:
+        rows = rows.sort_by("doc_id").to_pydict()
+        model = Scorer()
+        model.train(rows["text"], np.array([ids[i] for i in rows["doc_id"]]))
+        return model
+
+    return fitted(labelled.where(F.col("doc_id").isin(list(ids))).select("doc_id", "text"), train)
 
 
 def score(docs: DataFrame, model: Scorer | None) -> DataFrame:
