@@ -1,63 +1,36 @@
 """OKR bonus plans: workbook cells to rule rows, weekly scores and monthly bonuses.
 
-Workbooks arrive as a cell table. Each landing's cells are pivoted back into
-sheet rows (one grouped aggregate per row), a running count of name rows
-splits a sheet into per-person blocks, and project, target and rule text
-fill down within a block with ``last(ignorenulls)`` windows partitioned by
-sheet. Rule text is parsed once per distinct text. Bonuses apply the rule
-ladder (tiers, thresholds, start ratio, target ratio, pro rata) as one
-column expression.
+Workbooks arrive as a cell table. A sheet lists people one below the other; each
+person's lines leave out what they share with the line above. A line with a weight
+is a rule: its text says what activities earn and what results pay. A workbook's
+month stands in its path.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
+from placeflow.functions import okr_text
 from placeflow.functions.columns import conform, strip
-from placeflow.functions.okr_text import parse_rule_text
-from placeflow.plans.ats import activity_events
 from placeflow.plans.people import resolve_names
+from placeflow.session import store_dir
 from placeflow.sources.tables import Tables, job
 
 # Column positions of an OKR sheet (0-based, no header row).
 OKR_COLUMNS = {1: "name", 2: "chinese_name", 3: "level", 4: "team", 5: "manager", 8: "project", 9: "target",
                10: "weight", 11: "rule_text", 12: "actual", 13: "bonus"}
-# Header text that is not a person's name.
-NAME_HEADERS = ("英文名字", "NaN", "nan")
-BASE_BONUS = 1000.0
-# Sample bonus amounts that reveal the base amount directly (125 is half of 250).
-SAMPLE_BONUS_BASE = {250: 250, 125: 250, 500: 500, 100: 100, 50: 50, 200: 200, 300: 300, 900: 900, 175: 175}
-# Project or target words marking weekly and quarterly rules.
-QUARTERLY_PROJECT_WORDS = ("年度", "OKR", "新客户", "BDcase", "边际贡献率", "新领域", "职位成功率")
-
-TIER_TYPE = StructType([StructField("min", DoubleType()), StructField("max", DoubleType()),
-                        StructField("bonus", DoubleType())])
-PARSED_TYPE = StructType([
-    StructField("score_rules", MapType(StringType(), DoubleType())),
-    StructField("threshold_no_bonus", DoubleType()),
-    StructField("threshold_half_bonus", DoubleType()),
-    StructField("threshold_full_bonus", DoubleType()),
-    StructField("tier_rules", ArrayType(TIER_TYPE)),
-    StructField("start_ratio", DoubleType()),
-])
-
-
-# Executors may not have this package installed: ship the UDF code with the
-# task by pickling this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(sys.modules['placeflow.functions.okr_text'])
-
-
-@F.pandas_udf(PARSED_TYPE)
-def parse_rules(text: pd.Series) -> pd.DataFrame:
-    """Arrow-batched rule text parser."""
-    return pd.DataFrame([parse_rule_text(x if isinstance(x, str) else None) for x in text])
+# Full monthly bonus of a rule of weight 1 whose text names no amount.
+FULL_BONUS = 1000.0
+WEEKS_A_MONTH = 4
+
+RULE_SCHEMA = (
+    "file_path string, sheet string, row_no int, month string, person string, chinese_name string, level string, "
+    "team string, manager string, project string, target string, weight double, period string, rule_text string, "
+    "points array<struct<activity:string,points:double>>, "
+    "bands array<struct<low:double,high:double,unit:string,amount:double,share:double>>, "
+    "full_bonus double, sheet_actual double, sheet_bonus double"
+)
 
 
 def latest_cells(cells: DataFrame, path_word: str) -> DataFrame:
@@ -74,248 +47,93 @@ def sheet_rows(cells: DataFrame, columns: dict[int, str]) -> DataFrame:
         *[F.max(F.when(F.col("col_no") == k, F.col("value"))).alias(v) for k, v in columns.items()])
 
 
-def _text(c: str) -> Column:
-    s = strip(c)
-    return F.when(s == "", F.lit(None)).otherwise(s)
-
-
-def _number(c: str) -> Column:
-    """Cell text as a number, 0 when empty or not a number."""
-    return F.coalesce(F.expr(f"try_cast(trim({c}) AS DOUBLE)"), F.lit(0.0))
-
-
-def okr_rule_rows(t: Tables) -> DataFrame:
-    """One rule row per person block and weighted line, with fill-down and parsed rule text."""
-    rows = sheet_rows(latest_cells(t.sheet_cells, "/okr/"), OKR_COLUMNS)
-    name = _text("name")
-    is_name = name.isNotNull() & ~name.isin(*NAME_HEADERS) & (F.length(F.col("name")) > 1)
-    sheet = Window.partitionBy("file_path", "sheet").orderBy("row_no")
-    rows = rows.withColumn("is_start", is_name).withColumn(
-        "block", F.sum(F.col("is_start").cast("int")).over(sheet.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.filter(F.col("block") > 0)
-    block = Window.partitionBy("file_path", "sheet", "block").orderBy("row_no")
-    upto = block.rowsBetween(Window.unboundedPreceding, 0)
-    weight = _number("weight")
-    rows = rows.withColumn("w", weight)
-    head = F.first(F.struct(_text("name").alias("consultant"), _text("chinese_name").alias("cn"),
-                            _text("level").alias("lvl"), _text("team").alias("tm"),
-                            _text("manager").alias("mgr"))).over(block.rowsBetween(Window.unboundedPreceding,
-                                                                                   Window.unboundedFollowing))
-    rule_src = F.when(F.col("is_start") | (F.col("w") > 0), _text("rule_text"))
-    rows = rows.select(
-        "*", head.alias("h"),
-        F.last(_text("project"), ignorenulls=True).over(upto).alias("proj"),
-        F.last(_text("target"), ignorenulls=True).over(upto).alias("tgt"),
-        F.last(rule_src, ignorenulls=True).over(upto).alias("rule"),
-        F.row_number().over(block).alias("line_no"),
-    ).filter(F.col("w") > 0)
-    rows = rows.withColumn("actual_value", _number("actual")).withColumn("sample_bonus", _number("bonus"))
-    return rows
-
-
-def _period(proj: Column, target: Column, rule: Column) -> Column:
-    p, tg, rt = F.coalesce(proj, F.lit("")), F.coalesce(target, F.lit("")), F.coalesce(rule, F.lit(""))
-    quarterly = tg.contains("季度") | rt.contains("季度") | F.lower(p).contains("quarter") | F.lower(p).contains("okr")
-    for w in QUARTERLY_PROJECT_WORDS:
-        quarterly = quarterly | p.contains(w)
-    return (F.when(tg.contains("/周") | p.contains("/周") | p.contains("周"), "weekly")
-            .when(quarterly, "quarterly").otherwise("monthly"))
-
-
-RULE_COLUMNS = (
-    "file_path string, sheet string, row_no int, consultant string, chinese_name string, level string, team string, "
-    "manager string, rule_name string, target_desc string, weight double, period string, "
-    "score_rules map<string,double>, threshold_no_bonus double, threshold_half_bonus double, "
-    "threshold_full_bonus double, tier_rules array<struct<min:double,max:double,bonus:double>>, "
-    "base_amount double, start_ratio double, sheet_actual double, sheet_bonus double"
-)
+def _period(text: Column) -> Column:
+    return F.when(text.contains("周"), "weekly").when(text.contains("季"), "quarterly").when(
+        text.contains("年"), "yearly").otherwise("monthly")
 
 
 def okr_sheet_rules(t: Tables) -> DataFrame:
-    """OKR rule rows: person, rule name, period, points, thresholds, tiers, base amount and start ratio."""
-    return t.derived(("okr_rules",), lambda: _okr_sheet_rules(t), checkpoint=True)
-
-
-def _okr_sheet_rules(t: Tables) -> DataFrame:
-    rows = okr_rule_rows(t)
-    texts = rows.select("rule").distinct().withColumn("parsed", parse_rules(F.col("rule")))
-    r = rows.join(texts, rows.rule.eqNullSafe(texts.rule)).drop(texts.rule).select("*", "parsed.*").drop("parsed")
-    proj_key = F.coalesce(F.col("proj"), F.lit(""))
-    per_proj = Window.partitionBy("file_path", "sheet", "block", proj_key)
-    r = r.withColumn("proj_base", F.max(F.when(F.col("sample_bonus") > 0, F.col("sample_bonus"))).over(per_proj))
-    r = r.withColumn("proj_unique", F.size(F.collect_set(F.when(F.col("sample_bonus") > 0, F.col("sample_bonus")))
-                                           .over(per_proj)))
-    sample = F.col("sample_bonus")
-    by_sample = None
-    for amount, base in SAMPLE_BONUS_BASE.items():
-        cond = sample == amount
-        by_sample = F.when(cond, F.lit(float(base))) if by_sample is None else by_sample.when(cond, F.lit(float(base)))
-    amount_in_text = F.expr("try_cast(regexp_extract(rule, '(\\\\d+)\\\\s*元', 1) AS DOUBLE)")
-    inferred = F.coalesce(by_sample, amount_in_text, F.lit(BASE_BONUS) * F.col("w"))
-    base = F.coalesce(F.col("proj_base"), inferred)
-    floor = F.lit(BASE_BONUS) * F.col("w")
-    r = r.withColumn("period", _period(F.col("proj"), F.col("tgt"), F.col("rule")))
-    r = r.withColumn("base0", base)
-    r = r.withColumn("base1", F.when((F.col("threshold_full_bonus") > 0) & (F.col("base0") < floor), floor)
-                     .otherwise(F.col("base0")))
-    max_tier = F.aggregate(F.col("tier_rules"), F.lit(0.0), lambda a, x: F.greatest(a, F.coalesce(x["bonus"], F.lit(0.0))))
-    r = r.withColumn("base2", F.when((F.size("tier_rules") > 0) & (F.col("base1") < floor) & (max_tier > F.col("base1")),
-                                     max_tier).otherwise(F.col("base1")))
-    r = r.withColumn("base_amount", F.when((F.col("period") == "monthly") & (F.col("base2") < floor), floor)
-                     .otherwise(F.col("base2")))
-    one_bonus = F.col("proj_unique") == 1
-    min_threshold = F.array_min(F.transform("tier_rules", lambda x: F.coalesce(x["min"], F.lit(float("inf")))))
-    collapsed = F.when(one_bonus & (F.size("tier_rules") > 0) & (min_threshold > 0), F.array(F.struct(
-        min_threshold.alias("min"), F.lit(None).cast("double").alias("max"), F.col("base_amount").alias("bonus"))))
-    tiers = F.coalesce(collapsed, F.col("tier_rules"))
-    starts = F.coalesce(F.col("rule"), F.lit("")).rlike("开始计算|起算") & one_bonus
-    tiers = F.when(starts, F.transform(tiers, lambda x: x.withField(
-        "bonus", F.greatest(F.coalesce(x["bonus"], F.lit(0.0)), F.col("base_amount"))))).otherwise(tiers)
-    out = r.select(
-        "file_path", "sheet", "row_no", "h.consultant", F.col("h.cn").alias("chinese_name"),
-        F.col("h.lvl").alias("level"), F.col("h.tm").alias("team"), F.col("h.mgr").alias("manager"),
-        F.coalesce("proj", "tgt", F.concat(F.lit("指标"), F.col("line_no").cast("string"))).alias("rule_name"),
-        F.coalesce("tgt", F.lit("")).alias("target_desc"), F.col("w").alias("weight"), "period", "score_rules",
-        "threshold_no_bonus", "threshold_half_bonus", "threshold_full_bonus", tiers.alias("tier_rules"),
-        "base_amount", "start_ratio", F.col("actual_value").alias("sheet_actual"),
-        F.col("sample_bonus").alias("sheet_bonus"))
-    return conform(out, RULE_COLUMNS)
+    """One row per person and weighted line, with what its text says about points and payouts."""
+    rows = sheet_rows(latest_cells(t.sheet_cells, "/okr/"), OKR_COLUMNS)
+    words = ("name", "chinese_name", "level", "team", "manager", "project", "target", "rule_text")
+    rows = rows.withColumns({c: F.nullif(strip(c), F.lit("")) for c in words})
+    rows = rows.withColumns({c: F.col(c).try_cast("double") for c in ("weight", "actual", "bonus")})
+    above = Window.partitionBy("file_path", "sheet").orderBy("row_no")
+    rows = rows.withColumn("block", F.count("name").over(above)).filter("block > 0")
+    person = Window.partitionBy("file_path", "sheet", "block").orderBy("row_no")
+    rows = rows.withColumns({c: F.last(c, ignorenulls=True).over(person) for c in words}).filter("weight > 0")
+    rows = rows.withColumns({"points": okr_text.points(F.col("rule_text")), "bands": okr_text.bands(F.col("rule_text"))})
+    named = F.array_max(F.transform("bands", lambda b: b["amount"]))
+    rows = rows.withColumns({
+        "month": F.nullif(F.regexp_extract("file_path", r"(\d{4}-\d{2})", 1), F.lit("")),
+        "period": _period(F.concat_ws(" ", "project", "target")),
+        "full_bonus": F.coalesce(named, FULL_BONUS * F.col("weight"))})
+    return conform(rows.withColumnsRenamed({"name": "person", "actual": "sheet_actual", "bonus": "sheet_bonus"}), RULE_SCHEMA)
 
 
 def okr_sheet_rules_store(t: Tables, store: str) -> DataFrame:
     """Parse the OKR workbooks and store the rules as JSON documents under ``store`` (replacing them)."""
     okr_sheet_rules(t).write.mode("overwrite").json(store)
-    schema = ", ".join(f"{n} {d}" for n, d in _spec_pairs(RULE_COLUMNS))
-    return t.spark.read.schema(schema).json(store)
-
-
-def _spec_pairs(spec: str) -> list[tuple[str, str]]:
-    from placeflow.functions.columns import _split_spec
-    return _split_spec(spec)
+    return t.spark.read.schema(RULE_SCHEMA).json(store)
 
 
 def okr_sheet_rules_job(spark, path: str) -> DataFrame:
     """Parse OKR workbooks into rules and store them in the shared folder as JSON."""
-    from placeflow.session import store_dir
     return okr_sheet_rules_store(Tables.at(spark, path), store_dir(spark, "okr_rules", path))
 
 
 okr_sheet_rules_job.report = okr_sheet_rules
 
 
-def _rules_with_users(t: Tables) -> DataFrame:
-    return t.derived(("okr_rules_users",), lambda: _resolve_rule_users(t))
-
-
-def _resolve_rule_users(t: Tables) -> DataFrame:
-    rules = okr_sheet_rules(t).withColumn("month", F.regexp_extract("file_path", r"(\d{4}-\d{2})", 1))
-    names = rules.select(F.col("consultant").alias("name")).filter(F.col("name").isNotNull()).distinct()
-    resolved = resolve_names(names, t.recruiters).select(F.col("name").alias("r_name"), "user_id")
-    return rules.join(resolved, F.col("consultant") == F.col("r_name"), "left").drop("r_name")
+def _rules_with_activity(t: Tables) -> DataFrame:
+    """Rules of dated workbooks with the person's activity of an average week (``cvs``, ``interviews``, ``offers``) and its ``score``."""
+    from placeflow.plans.activity import okr_monthly_activity
+    rules = okr_sheet_rules(t).filter("month is not null")
+    people = resolve_names(rules.select(F.col("person").alias("name")).distinct(), t.recruiters).select(
+        F.col("name").alias("person"), "user_id")
+    counts = ("cvs", "interviews", "offers")
+    activity = okr_monthly_activity(t).select("user_id", "month", *[(F.col(c) / WEEKS_A_MONTH).alias(c) for c in counts])
+    joined = rules.join(people, "person", "left").join(activity, ["user_id", "month"], "left").fillna(0.0, counts)
+    return joined.withColumn("score", F.aggregate("points", F.lit(0.0), lambda total, p: total + p["points"] * _count(p["activity"])))
 
 
-def _score(rules: Column, cvs: Column, interviews: Column, offers: Column) -> Column:
-    """Sum over keywords of count x points: CV keywords, interview keywords, offers."""
-    def add(acc, e):
-        k = e["key"]
-        count = (F.when(k.contains("推荐") | k.contains("简历"), cvs).when(k.contains("面试"), interviews)
-                 .when(F.lower(k).contains("offer"), offers).otherwise(F.lit(0.0)))
-        return acc + count * e["value"]
-    return F.aggregate(F.map_entries(rules), F.lit(0.0), add)
+def _count(activity: Column) -> Column:
+    """The week's count of the named activity, null for none."""
+    return F.when(activity == "cvs", F.col("cvs")).when(activity == "interviews", F.col("interviews")).when(
+        activity == "offers", F.col("offers"))
 
 
 def okr_weekly_score(t: Tables) -> DataFrame:
-    """Per weekly rule and calendar week of the workbook's month: activity counts and score.
+    """Points that each rule measured by the week gives its person for an average week of the workbook's month."""
+    return conform(_rules_with_activity(t).filter("period = 'weekly'"),
+                   "file_path string, sheet string, row_no int, month string, person string, score double")
 
-    Weekly rules are those of period ``weekly`` and those whose target names a
-    week (such as ``每周10份简历``); a rule needs points per activity to score.
-    """
-    weekly_rule = (F.col("period") == "weekly") | F.col("target_desc").contains("周")
-    rules = _rules_with_users(t).filter(weekly_rule & (F.size("score_rules") > 0)
-                                        & (F.col("month") != "") & F.col("user_id").isNotNull())
-    ev = activity_events(t, None, None).filter(F.col("kind").isin("cvsent", "interview", "offer")
-                                               & F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
-    weekly = ev.groupBy(F.col("user_id").alias("w_user"), F.date_trunc("week", "event_date").cast("date")
-                        .alias("week_start")).agg(
-        F.count_if(F.col("kind") == "cvsent").alias("cvs"), F.count_if(F.col("kind") == "interview").alias("interviews"),
-        F.count_if(F.col("kind") == "offer").alias("offers"))
-    first = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    weeks = rules.withColumn("week_start", F.explode(F.sequence(
-        F.date_trunc("week", first).cast("date"), F.date_trunc("week", F.last_day(first)).cast("date"),
-        F.expr("INTERVAL 7 DAYS"))))
-    j = weeks.join(weekly, (F.col("user_id") == F.col("w_user")) & (weeks.week_start == weekly.week_start), "left").drop(
-        weekly.week_start).fillna(0, ["cvs", "interviews", "offers"])
-    out = j.withColumn("score", _score(F.col("score_rules"), F.col("cvs").cast("double"),
-                                       F.col("interviews").cast("double"), F.col("offers").cast("double")))
-    return conform(out, "file_path string, row_no int, consultant string, user_id bigint, rule_name string, "
-                        "week_start date, cvs bigint, interviews bigint, offers bigint, score double")
-
-
-def target_value(desc: Column) -> Column:
-    """Numeric target from its description: a number, else ``N个``/``N分``, ``N%`` (as a share) or ``≥N``."""
-    d = F.coalesce(desc, F.lit(""))
-    plain = F.expr("try_cast(trim(target_desc) AS DOUBLE)")
-    unit = F.regexp_extract(d, r"(\d+(?:\.\d+)?)\s*(?:个|分)", 1)
-    share = F.regexp_extract(d, r"(\d+(?:\.\d+)?)\s*%", 1)
-    at_least = F.regexp_extract(d, r"≥\s*(\d+(?:\.\d+)?)", 1)
-    return F.coalesce(plain, F.when(unit != "", unit.cast("double")), F.when(share != "", share.cast("double") / 100),
-                      F.when(at_least != "", at_least.cast("double")), F.lit(0.0))
-
-
-def rule_bonus(actual: Column) -> Column:
-    """Bonus of a rule row for an actual value; the first rule family present decides."""
-    tiers = F.filter("tier_rules", lambda x: (actual >= F.coalesce(x["min"], F.lit(0.0)))
-                     & (actual <= F.coalesce(x["max"], F.lit(float("inf")))))
-    best_tier = F.aggregate(tiers, F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("b")),
-                            lambda acc, x: F.when(F.coalesce(x["min"], F.lit(0.0)) > acc["m"], F.struct(
-                                F.coalesce(x["min"], F.lit(0.0)).alias("m"), F.coalesce(x["bonus"], F.lit(0.0)).alias("b")))
-                            .otherwise(acc))["b"]
-    base = F.col("base_amount")
-    target = target_value(F.col("target_desc"))
-    is_ratio = (F.col("period") == "quarterly") & (actual != F.floor(actual)) & (F.col("threshold_full_bonus") == 0)
-    ratio = actual / target
-    return (F.when(F.size("tier_rules") > 0, best_tier)
-            .when(F.col("threshold_full_bonus") > 0,
-                  F.when(actual >= F.col("threshold_full_bonus"), base)
-                  .when((F.col("threshold_half_bonus") > 0) & (actual >= F.col("threshold_half_bonus")), base * 0.5)
-                  .otherwise(F.lit(0.0)))
-            .when(F.col("start_ratio") > 0, F.when(actual >= F.col("start_ratio"), actual * base).otherwise(F.lit(0.0)))
-            .when((target > 0) & ~is_ratio, F.when(ratio >= 1, base).when(ratio >= 0.7, base * 0.5).otherwise(F.lit(0.0)))
-            .when(base > 0, F.when(actual >= 1, base).otherwise(actual * base))
-            .otherwise(F.lit(0.0)))
-
-
-BONUS_COLUMNS = ("month string, file_path string, row_no int, consultant string, user_id bigint, rule_name string, "
-                 "period string, actual double, actual_source string, bonus double, person_bonus double, "
+
+BONUS_COLUMNS = ("month string, file_path string, sheet string, row_no int, person string, user_id bigint, project string, "
+                 "target string, period string, actual double, actual_source string, bonus double, person_bonus double, "
                  "firm_total double, firm_mean double")
 
 
 def okr_bonus_run(t: Tables) -> DataFrame:
     """Bonus per person and rule for each workbook month, with person, firm total and firm mean.
 
-    The actual is the value supplied in the workbook when it is non-zero;
-    otherwise weekly rules score the month's activity divided by four weeks
-    and other rules use the month's CV count.
+    The actual is the workbook's. Where it has none, a rule with points takes the
+    week's score and any other rule the count of the activity that its target (or
+    else its project) names. A rule on something else, such as cash collected, has
+    no actual and no bonus. ``firm`` is the first folder of the path.
     """
-    from placeflow.plans.activity import okr_monthly_activity
-    rules = _rules_with_users(t).filter(F.col("month") != "")
-    act = okr_monthly_activity(t).select(F.col("user_id").alias("a_user"), F.col("month").alias("a_month"),
-                                         "cvs", "interviews", "offers")
-    j = rules.join(act, (F.col("user_id") == F.col("a_user")) & (F.col("month") == F.col("a_month")), "left").fillna(
-        0, ["cvs", "interviews", "offers"])
-    weekly_score = _score(F.col("score_rules"), F.col("cvs") / 4.0, F.col("interviews") / 4.0, F.col("offers") / 4.0)
-    fallback = F.when(F.col("period") == "weekly", weekly_score).otherwise(F.col("cvs").cast("double"))
-    supplied = F.col("sheet_actual") != 0
-    j = j.withColumn("actual", F.when(supplied, F.col("sheet_actual")).otherwise(fallback)).withColumn(
-        "actual_source", F.when(supplied, "workbook").otherwise("activity"))
-    j = j.withColumn("bonus", rule_bonus(F.col("actual")))
-    person = Window.partitionBy("month", "file_path", "consultant")
-    j = j.withColumn("person_bonus", F.sum("bonus").over(person))
-    per_person = j.select("month", "file_path", "consultant", "person_bonus").distinct()
-    firm = per_person.groupBy(F.col("month").alias("f_month")).agg(
-        F.sum("person_bonus").alias("firm_total"), F.avg("person_bonus").alias("firm_mean"))
-    out = j.join(firm, F.col("month") == F.col("f_month"))
-    return conform(out, BONUS_COLUMNS)
+    j = _rules_with_activity(t)
+    weeks = F.when(F.col("period") == "weekly", 1).otherwise(WEEKS_A_MONTH)
+    counted = F.when(F.size("points") > 0, F.col("score")).otherwise(
+        _count(okr_text.activity_of(F.coalesce("target", "project"))) * weeks)
+    target = F.regexp_extract("target", okr_text.NUMBER, 1).try_cast("double")
+    j = j.withColumn("actual", F.coalesce("sheet_actual", counted)).withColumns({
+        "actual_source": F.when(F.col("sheet_actual").isNotNull(), "workbook").when(F.col("actual").isNotNull(), "activity"),
+        "bonus": okr_text.payout(F.col("bands"), F.col("actual"), target, F.col("full_bonus")),
+        "firm": F.substring_index("file_path", "/", 1)})
+    people = j.groupBy("firm", "month", "person").agg(F.coalesce(F.sum("bonus"), F.lit(0.0)).alias("person_bonus"))
+    firms = people.groupBy("firm", "month").agg(F.sum("person_bonus").alias("firm_total"), F.avg("person_bonus").alias("firm_mean"))
+    return conform(j.join(people, ["firm", "month", "person"]).join(firms, ["firm", "month"]), BONUS_COLUMNS)
 
 
 okr_weekly_score_job = job(okr_weekly_score)

@@ -8,10 +8,9 @@ import json
 from frames import D, T, tables
 from pyspark.sql import functions as F
 
-from placeflow.functions.okr_text import parse_rule_text, score_rules, tier_rules
+from placeflow.functions import okr_text
 from placeflow.functions.rules import node_category
-from placeflow.plans import ats, contribution, deals, orgchart, people, receivables
-from placeflow.plans.okr import rule_bonus
+from placeflow.plans import ats, contribution, deals, okr, orgchart, people, receivables
 
 
 def test_node_categories(spark):
@@ -113,19 +112,32 @@ def test_name_resolution_tiers(spark):
                    "Nobody Here": (None, 0, None), "Lin Grace": (3, 1, "active")}
 
 
-def test_okr_rule_text():
-    assert score_rules("推荐报告1分，第一轮面试2分，offer 3分") == {"推荐报告": 1.0, "第一轮面试": 2.0, "offer": 3.0}
-    assert tier_rules("完成3个500元一周") == [{"min": 3.0, "bonus": 500.0}]
-    parsed = parse_rule_text("80%起算，10分及以上全额")
-    assert parsed["start_ratio"] == 0.8 and parsed["threshold_full_bonus"] == 10.0
-
-
-def test_okr_tier_bonus(spark):
-    tiers = [{"min": 50.0, "max": 60.0, "bonus": 50.0}, {"min": 60.0, "max": None, "bonus": 100.0},
-             {"min": None, "max": 50.0, "bonus": 0.0}]
-    rows = [(a, tiers, 0.0, 0.0, 0.0, 1000.0, "", "monthly") for a in (49.0, 50.0, 60.0)]
-    df = spark.createDataFrame(rows, "actual double, tier_rules array<struct<min:double,max:double,bonus:double>>, "
-                                     "threshold_full_bonus double, threshold_half_bonus double, start_ratio double, "
-                                     "base_amount double, target_desc string, period string")
-    out = df.select("actual", rule_bonus(F.col("actual")).alias("b")).collect()
-    assert {r["actual"]: r["b"] for r in out} == {49.0: 0.0, 50.0: 50.0, 60.0: 100.0}
+def test_okr_payouts(spark):
+    score = "推荐报告2分，第一轮面试3分，offer 4分；0-6分无奖金，6-10分一半奖金，10分以上全额奖金"
+    cash = "50-60万奖励2000，60万以上奖励7000，50万以下无奖金"
+    share = "完成目标100%奖励2500元，完成70%奖励一半"
+    expected = [(score, 5.9, 0.0), (score, 6.0, 500.0), (score, 10.0, 1000.0), (cash, 49.0, 0.0), (cash, 50.0, 2000.0),
+                (cash, 60.0, 7000.0), (share, 6.0, 0.0), (share, 7.0, 1250.0), (share, 12.0, 2500.0), (share, None, None),
+                ("季度回款达到90万，奖金3000元", 89.0, 0.0), ("季度回款达到90万，奖金3000元", 90.0, 3000.0),
+                (None, 9.0, 0.0), ("", 10.0, 1000.0)]
+    df = spark.createDataFrame([(i, r, a) for i, (r, a, _) in enumerate(expected)], "i int, rule string, actual double")
+    full = F.when(F.col("rule") == share, 2500.0).otherwise(1000.0)
+    paid = okr_text.payout(okr_text.bands(F.col("rule")), F.col("actual"), F.lit(10.0), full)
+    assert [r.paid for r in df.select("i", paid.alias("paid")).orderBy("i").collect()] == [x for *_, x in expected]
+
+
+def test_okr_workbook(spark):
+    # A made-up workbook: Ann's second line leaves out the target and the rule; the line without a weight is no rule.
+    rule = "推荐报告2分，第一轮面试3分，offer 4分；0-6分无奖金，6-10分一半奖金，10分以上全额奖金"
+    rows = [{1: "Ann", 8: "简历推荐", 9: "每周10份简历", 10: "0.5", 11: rule, 12: "N/A"}, {8: "Offer", 10: "0.5", 12: "10"}, {8: "项目"},
+            {1: "Bo", 8: "回款", 9: "季度回款50万", 10: "1", 11: "50万以上奖励2000"}]
+    cells = [{"file_path": "f/okr/2026-03.xlsx", "sheet": "s", "row_no": i, "col_no": k, "value": v, "imported_at": T(2026, 4, 1)}
+             for i, row in enumerate(rows) for k, v in row.items()]
+    acts = [{"activity_id": i, "submission_id": 1, "kind": "cvsent" if i < 8 else "clientinterview", "active": 1, "user_id": 1,
+             "date_added": T(2026, 3, 5), "event_time": T(2026, 3, 5)} for i in range(12)]
+    t = tables(spark, sheet_cells=cells, activities=acts, submissions=[{"submission_id": 1, "user_id": 1}], job_orders=[],
+               recruiters=[{"user_id": 1, "english_name": "Ann", "status": "Active", "updated_at": T(2026, 1, 1)}])
+    assert {(r.row_no, r.month, r.person, r.score) for r in okr.okr_weekly_score(t).collect()} == {
+        (0, "2026-03", "Ann", 7.0), (1, "2026-03", "Ann", 7.0)}
+    assert {(r.row_no, r.actual, r.bonus, r.person_bonus, r.firm_total, r.firm_mean) for r in okr.okr_bonus_run(t).collect()} == {
+        (0, 7.0, 250.0, 750.0, 750.0, 375.0), (1, 10.0, 500.0, 750.0, 750.0, 375.0), (3, None, None, 0.0, 750.0, 375.0)}
