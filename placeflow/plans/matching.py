@@ -23,49 +23,23 @@ from placeflow.operators.substrings import substrings
 from placeflow.plans.orgchart import PERSON, current_nodes
 from placeflow.sources.tables import Tables, job
 
-# Chinese words that are titles or fields rather than names.
-CHINESE_STOP_WORDS = ("医学", "临床", "研究", "开发", "管理", "总监", "经理", "主管", "专员", "总裁", "副总裁",
-                      "总经理", "负责人")
-# English single words that are titles rather than names.
-ENGLISH_STOP_WORDS = ("medical", "sales", "manager", "director", "senior", "head", "lead", "vp", "ceo", "cto", "cfo")
-# "English 中文" pairs, and runs of two to four non-ASCII characters.
-PAIR_PATTERN = r"([A-Za-z][A-Za-z\s\.]+)\s+([^\x00-\x7F]{2,4})"
-CHINESE_PATTERN = r"[^\x00-\x7F]{2,4}"
+# Runs of Latin words and of Chinese characters. Words that are no names need no
+# list: they match no candidate.
+LATIN_RUN = r"\p{IsLatin}+(?:[\s.'-]+\p{IsLatin}+)*"
+CHINESE_RUN = r"\p{IsHan}{2,}"
 UNIT = ["organization_id", "text"]
 
 
-def _english_name_key(text: Column) -> Column:
-    """The whole text as an English name: 1-4 words, each capitalised or all lower case, 3+ characters."""
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
-
-    def ok_word(w):
-        return w.substr(1, 1).rlike(r"^\p{Lu}$") | ((w == F.lower(w)) & w.rlike(r"\p{Ll}"))
-
-    joined = F.array_join(words, " ")
-    lower = F.lower(joined)
-    stop = F.array(*[F.lit(w) for w in ENGLISH_STOP_WORDS])
-    cond = ((F.size(words) >= 1) & (F.size(words) <= 4) & F.forall(words, ok_word) & (F.length(joined) >= 3)
-            & ~F.array_contains(stop, lower))
-    return F.when(cond, joined)
-
-
 def name_keys(nodes: DataFrame) -> DataFrame:
     """``(organization_id, text, key_type, key)``: distinct name keys of person texts (English lower-cased)."""
-    t = F.col("text")
-    pairs_en = F.transform(F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 1), lambda x: strip(x))
-    pairs_cn = F.transform(F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 2), lambda x: strip(x))
-    stop_cn = F.array(*[F.lit(w) for w in CHINESE_STOP_WORDS])
-    runs = F.filter(F.regexp_extract_all(t, F.lit(CHINESE_PATTERN), 0), lambda x: ~F.array_contains(stop_cn, x))
-    whole = _english_name_key(t)
-    keys = F.concat(
-        F.transform(pairs_en, lambda x: F.struct(F.lit("en").alias("key_type"), F.lower(x).alias("key"))),
-        F.transform(pairs_cn, lambda x: F.struct(F.lit("cn").alias("key_type"), x.alias("key"))),
-        F.transform(runs, lambda x: F.struct(F.lit("cn").alias("key_type"), strip(x).alias("key"))),
-        F.when(whole.isNotNull(), F.array(F.struct(F.lit("en").alias("key_type"), F.lower(strip(whole)).alias("key"))))
-        .otherwise(F.array().cast("array<struct<key_type:string,key:string>>")),
-    )
-    out = nodes.select(*UNIT, F.explode(keys).alias("k")).select(*UNIT, "k.key_type", "k.key")
-    return out.filter(F.col("key") != "").distinct()
+    def runs(key_type: str, text: Column, pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                           lambda run: F.struct(F.lit(key_type).alias("key_type"), run.alias("key")))
+
+    text = F.regexp_replace("text", r"\s+", " ")
+    keys = F.concat(runs("en", F.lower(text), LATIN_RUN), runs("cn", text, CHINESE_RUN))
+    return nodes.select(*UNIT, F.explode(F.array_distinct(keys)).alias("k")).select(*UNIT, "k.*").filter(
+        F.length("key") >= 2).distinct()
 
 
 def person_nodes(t: Tables) -> DataFrame:
@@ -81,7 +55,7 @@ def candidate_name_keys(t: Tables) -> DataFrame:
 def candidate_keys(candidates: DataFrame) -> DataFrame:
     """``(candidate_id, company_id, ltitle, key_type, key)`` for names of two or more characters."""
     cn = strip("chinese_name")
-    en = F.lower(strip("english_name"))
+    en = F.lower(F.regexp_replace(strip("english_name"), r"\s+", " "))
     keys = F.array(F.when(F.length(cn) >= 2, F.struct(F.lit("cn").alias("key_type"), cn.alias("key"))),
                    F.when(F.length(en) >= 2, F.struct(F.lit("en").alias("key_type"), en.alias("key"))))
     out = candidates.select("candidate_id", "company_id", F.lower(F.coalesce(F.col("title"), F.lit(""))).alias("ltitle"),
@@ -147,7 +121,9 @@ def candidate_match(t: Tables) -> DataFrame:
         *UNIT, "tier", F.col("cid_company").alias("cid"), F.lit(True).alias("cm"), F.lit(False).alias("tb"))
     # Candidates whose title contains the node's note or is contained in it.
     keys_used = matched.select("key_type", "key").distinct()
-    ckm = ck.join(keys_used, ["key_type", "key"], "left_semi").filter(F.col("ltitle") != "")
+    # Of namesakes with one title at one company only the smallest id can win.
+    ckm = ck.join(keys_used, ["key_type", "key"], "left_semi").filter(F.col("ltitle") != "").groupBy(
+        "key_type", "key", "ltitle", "company_id").agg(F.min("candidate_id").alias("candidate_id"))
     mi = matched.join(inst.filter(F.col("lnote") != ""), UNIT)
     note_parts = mi.select("*", F.explode(substrings(F.col("lnote"), 1)).alias("part"))
     c1 = note_parts.join(ckm, ["key_type", "key"]).filter(F.col("part") == F.col("ltitle"))

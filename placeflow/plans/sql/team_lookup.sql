@@ -1,42 +1,6 @@
--- Team name trimmed (unassigned when missing) and its category: exact keyword first, then the first keyword contained.
-WITH r AS (SELECT user_id, team_id, trim(team_name) AS team, lower(trim(team_name)) AS t FROM recruiters)
-SELECT user_id, team_id, CASE WHEN COALESCE(team, '') = '' THEN 'unassigned' ELSE team END AS team,
-       CASE WHEN COALESCE(t, '') = '' THEN 'Other'
-            WHEN t = 'commercial' THEN 'Commercial'
-            WHEN t = '市场' THEN 'Commercial'
-            WHEN t = 'marketing' THEN 'Commercial'
-            WHEN t = '销售' THEN 'Commercial'
-            WHEN t = 'sales' THEN 'Commercial'
-            WHEN t = '准入' THEN 'Commercial'
-            WHEN t = 'market access' THEN 'Commercial'
-            WHEN t = 'ma' THEN 'Commercial'
-            WHEN t = 'ma&ga' THEN 'Commercial'
-            WHEN t = 'ga' THEN 'Commercial'
-            WHEN t = 'mkt' THEN 'Commercial'
-            WHEN t = 'cmc' THEN 'R&D'
-            WHEN t = 'co' THEN 'R&D'
-            WHEN t = 'ra' THEN 'R&D'
-            WHEN t = 'pv' THEN 'R&D'
-            WHEN t = '医学' THEN 'R&D'
-            WHEN t = 'medical' THEN 'R&D'
-            WHEN t = '临床' THEN 'R&D'
-            WHEN contains(t, 'commercial') THEN 'Commercial'
-            WHEN contains(t, '市场') THEN 'Commercial'
-            WHEN contains(t, 'marketing') THEN 'Commercial'
-            WHEN contains(t, '销售') THEN 'Commercial'
-            WHEN contains(t, 'sales') THEN 'Commercial'
-            WHEN contains(t, '准入') THEN 'Commercial'
-            WHEN contains(t, 'market access') THEN 'Commercial'
-            WHEN contains(t, 'ma') THEN 'Commercial'
-            WHEN contains(t, 'ma&ga') THEN 'Commercial'
-            WHEN contains(t, 'ga') THEN 'Commercial'
-            WHEN contains(t, 'mkt') THEN 'Commercial'
-            WHEN contains(t, 'cmc') THEN 'R&D'
-            WHEN contains(t, 'co') THEN 'R&D'
-            WHEN contains(t, 'ra') THEN 'R&D'
-            WHEN contains(t, 'pv') THEN 'R&D'
-            WHEN contains(t, '医学') THEN 'R&D'
-            WHEN contains(t, 'medical') THEN 'R&D'
-            WHEN contains(t, '临床') THEN 'R&D'
+-- Team name trimmed (unassigned when missing) and the category that its words tell.
+SELECT user_id, team_id, COALESCE(NULLIF(trim(team_name), ''), 'unassigned') AS team,
+       CASE WHEN regexp_matches(lower(team_name), 'r&d|\bresearch\b|研发|研究') THEN 'R&D'
+            WHEN regexp_matches(lower(team_name), '\b(commercial|sales|marketing)\b|销售|市场') THEN 'Commercial'
             ELSE 'Other' END AS team_category
-FROM r
+FROM recruiters
