@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from placeflow.session import shared_dir
 
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name``: the 1-based position under ``order`` (which must end in a unique key)."""
     spark = df.sparkSession
@@ -33,4 +34,4 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
         .alias("_off"))
     numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     return numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_rn")).cast("int")).drop("_pid", "_off", "_rn")
+        name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_pid", "_off", "_rn")

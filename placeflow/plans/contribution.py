@@ -293,6 +293,12 @@ POSITION_SYNC_COLUMNS = ("offer_id bigint, job_id bigint, user_id bigint, offer_
                          "actual_payment decimal(38,2), payment_date date")
 
 
+def payment_status(received: str, invoiced: str) -> F.Column:
+    """``paid`` from 99% of the invoiced amount on, ``part_paid`` below, ``unpaid`` without receipts."""
+    return (F.when((F.col(received) > 0) & (F.col(received) >= F.col(invoiced) * F.lit(0.99)), "paid")
+            .when(F.col(received) > 0, "part_paid").otherwise("unpaid"))
+
+
 def offer_position_sync(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEFAULT.end) -> DataFrame:
     """Active offers of the period as positions with fee, payment status and this year's cash."""
     year = end.year
@@ -310,12 +316,9 @@ def offer_position_sync(t: Tables, start: dt.date = DEFAULT.start, end: dt.date
     latest = latest_row_per_job(o.select("offer_id", "offer_date", "job_id"), "offer_id", "offer_date")
     j = (o.join(inv, F.col("job_id") == F.col("i_job_id"), "left")
          .join(latest.select(F.col("latest_offer_id")), F.col("offer_id") == F.col("latest_offer_id"), "left"))
-    received = F.coalesce(F.col("received"), F.lit(0))
-    status = (F.when((received > 0) & (received >= F.col("invoiced") * F.lit(0.99)), "paid")
-              .when(received > 0, "part_paid").otherwise("unpaid"))
     out = j.select(
         "offer_id", "job_id", "user_id", "offer_date", "annual_salary", offer_fee().alias("fee_amount"),
-        status.alias("payment_status"),
+        payment_status("received", "invoiced").alias("payment_status"),
         F.when(F.col("latest_offer_id").isNotNull(), F.coalesce(F.col("received_year"), F.lit(0))).otherwise(F.lit(0))
         .alias("actual_payment"),
         "payment_date")

@@ -9,6 +9,7 @@ empty amounts and unlabelled subtotal rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,11 @@ def type_cost_lines(lines: DataFrame) -> DataFrame:
     return flag_cost_lines(lines).filter(F.col("kept")).drop("kept")
 
 
-def flag_cost_lines(lines: DataFrame) -> DataFrame:
-    """Derive amount and cost type; ``kept`` is false for non-positive amounts and unlabelled subtotals."""
+def flag_cost_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Derive amount and cost type; ``kept`` is false for non-positive amounts and unlabelled subtotals.
+
+    Columns named in ``keep`` are carried along.
+    """
     parts = None
     for c in PAYROLL_COMPONENTS:
         term = F.coalesce(F.col(c), F.lit(0))
@@ -55,7 +59,7 @@ def flag_cost_lines(lines: DataFrame) -> DataFrame:
         "source_file", "row_no", "imported_at", "booked_on",
         cost_type("category").alias("cost_type"),
         "category", "sub_category", strip("consultant").alias("consultant"), "department",
-        "position_ref", "client_name", "description", amount.alias("amount"),
+        "position_ref", "client_name", "description", amount.alias("amount"), *keep,
     )
     kept = (F.col("amount").isNotNull() & (F.col("amount") > 0)
             & ~(blank_category & (F.col("amount") > SUBTOTAL_THRESHOLD)))
@@ -64,9 +68,7 @@ def flag_cost_lines(lines: DataFrame) -> DataFrame:
 
 def cost_ledger(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """The typed cost ledger with its working columns (department, description)."""
-    if lines is not None:
-        return type_cost_lines(latest_landings(lines))
-    return t.derived(("cost_ledger",), lambda: type_cost_lines(latest_landings(t.cost_lines)))
+    return type_cost_lines(latest_landings(t.cost_lines if lines is None else lines))
 
 
 def cost_ledger_batch(t: Tables) -> DataFrame:

@@ -86,18 +86,18 @@ ats_extract_load_job.report = ats_extract_load
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """``(table_name, column_name, data_type, rows, nulls, distinct_values)`` for each top-level column.
 
-    One aggregation pass per table; exact distinct counts.
+    Each column is counted from a scan of its own that reads nothing else: values
+    are grouped first, so repeated ones shrink before they are shuffled.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-    a = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                              F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_values"))
-                     for i, f in enumerate(df.schema.fields)])
-    return a.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), F.explode(rows).alias("c")).select(
-        "table_name", "c.column_name", "c.data_type", "rows", "c.nulls", "c.distinct_values")
+    def profile(f) -> DataFrame:
+        values = df.groupBy(F.col(f.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                          F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                          F.count("v").alias("distinct_values")).select(
+            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def table_profile(t: Tables) -> DataFrame:
