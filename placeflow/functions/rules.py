@@ -46,6 +46,30 @@ PIPELINE_STAGE_LADDER: Sequence[tuple[tuple[str, ...], tuple[str, ...], int]] =
 PIPELINE_STAGE_DEFAULT = 10
 PIPELINE_STAGE_EMPTY = 5
 
+# Stages as the applicant tracking interface names them, with their success in
+# percent. The stage's own name decides, else the first name here that holds the
+# stage or is held by it, else 10.
+API_STAGES = (
+    ("apply", 5),
+    ("longlist", 10),
+    ("Submitted", 10),
+    ("简历推荐", 10),
+    ("cvsent", 15),
+    ("clientinterview", 30),
+    ("Internal Interview", 25),
+    ("面试", 30),
+    ("Client Interview", 40),
+    ("Final Interview", 50),
+    ("offersign", 70),
+    ("Offer", 70),
+    ("Negotiation", 60),
+    ("pendingboard", 80),
+    ("待入职", 80),
+    ("onboard", 100),
+    ("入职", 100),
+)
+API_STAGE_DEFAULT = 10
+
 # Stage keywords counted (case-sensitive, non-exclusive) in pipeline health.
 PIPELINE_STAGE_COUNTS = (
     ("stage_shortlist", "Shortlist"),
@@ -58,6 +82,14 @@ PIPELINE_STAGE_COUNTS = (
 )
 
 
+def api_stage_rate(stage: str | Column) -> Column:
+    """Success in percent of a stage named by the applicant tracking interface."""
+    name = F.coalesce(strip(stage), F.lit(""))
+    exact = F.coalesce(*[F.when(name == key, value) for key, value in API_STAGES])
+    part = F.coalesce(*[F.when(name.contains(key) | F.lit(key).contains(name), value) for key, value in API_STAGES])
+    return F.when(name == "", API_STAGE_DEFAULT).otherwise(F.coalesce(exact, part, F.lit(API_STAGE_DEFAULT)))
+
+
 def _contains_any(c: Column, words: Sequence[str]) -> Column:
     cond = F.lit(False)
     for w in words:
