@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, FractionalType, MapType, StructType
 
 from placeflow.functions.columns import conform
 from placeflow.sources.schemas import apply_declared
@@ -86,18 +87,26 @@ ats_extract_load_job.report = ats_extract_load
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """``(table_name, column_name, data_type, rows, nulls, distinct_values)`` for each top-level column.
 
-    Each column is counted from a scan of its own that reads nothing else: values
-    are grouped first, so repeated ones shrink before they are shuffled.
+    The table is read once, as pairs of a column's number and a value in text form.
+    Equal pairs are counted before they are shuffled, then each column's are.
     """
-    def profile(f) -> DataFrame:
-        values = df.groupBy(F.col(f.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                          F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-                          F.count("v").alias("distinct_values")).select(
-            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), "rows", "nulls", "distinct_values")
-
-    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
+    def text(f):
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            return F.to_json(f.name)
+        if isinstance(f.dataType, BinaryType):
+            return F.hex(f.name)
+        # Adding 0 makes a negative zero equal to zero.
+        return (F.col(f.name) + 0 if isinstance(f.dataType, FractionalType) else F.col(f.name)).cast("string")
+
+    fields = df.schema.fields
+    pairs = df.select(F.posexplode(F.array(*map(text, fields))).alias("i", "v"))
+    counted = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).groupBy("i").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("v").alias("distinct_values"))
+    columns = df.sparkSession.createDataFrame([(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+                                              "i int, column_name string, data_type string")
+    return columns.join(counted, "i", "left").fillna(0).select(
+        F.lit(table).alias("table_name"), "column_name", "data_type", "rows", "nulls", "distinct_values")
 
 
 def table_profile(t: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from placeflow.operators.ranking import global_rank
 from placeflow.operators.trees import walk_chart
 from placeflow.plans import orgchart
 from placeflow.session import store_dir
+from placeflow.sources.ingest import profile_table
 from placeflow.sources.tables import Tables, read_if_there
 
 
@@ -58,3 +59,10 @@ def test_a_month_is_stored_alone(spark, tmp_path):
 def test_each_source_has_a_store_of_its_own(spark, tmp_path):
     assert store_dir(spark, "positions", "/a") != store_dir(spark, "positions", "/b")
     assert read_if_there(spark, str(tmp_path / "none")) is None
+
+
+def test_profile_counts_each_column(spark):
+    df = spark.createDataFrame([(1, 0.0, [1, None]), (1, -0.0, [1]), (2, None, [1])], "a int, b double, c array<int>")
+    got = {r.column_name: (r.data_type, r.rows, r.nulls, r.distinct_values) for r in profile_table(df, "t").collect()}
+    assert got == {"a": ("int", 3, 0, 2), "b": ("double", 3, 1, 1), "c": ("array<int>", 3, 0, 2)}
+    assert {r["rows"] for r in profile_table(df.limit(0), "t").collect()} == {0}
