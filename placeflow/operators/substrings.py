@@ -26,3 +26,15 @@ def substrings(text: Column, min_len: int = 1, max_len: int | None = None) -> Co
 
     starts = F.when(n >= min_len, F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).otherwise(F.array().cast("array<int>"))
     return F.array_distinct(F.flatten(F.transform(starts, from_start)))
+
+
+def substrings_of(text: Column, lengths: Column) -> Column:
+    """All distinct substrings of ``text`` whose length is in the array ``lengths`` (positive numbers).
+
+    With the lengths that occur on the other side of a join this finds every
+    match, and long texts give few strings.
+    """
+    n = F.length(text)
+    return F.array_distinct(F.flatten(F.transform(
+        F.filter(lengths, lambda size: size <= n),
+        lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda start: text.substr(start, size)))))

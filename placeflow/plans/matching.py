@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, strip
-from placeflow.operators.substrings import substrings
+from placeflow.operators.substrings import substrings_of
 from placeflow.plans.orgchart import PERSON, current_nodes
 from placeflow.sources.tables import Tables, job
 
@@ -77,6 +77,13 @@ def _candidate_minima(ck: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ck_company, ck_all
 
 
+def text_parts(df: DataFrame, text: str, others: DataFrame, other: str) -> DataFrame:
+    """``df`` with each ``part`` of its text that is as long as some text of ``others``."""
+    # One row with a number for each length that occurs.
+    lengths = others.agg(F.collect_set(F.length(other)).alias("lengths"))
+    return df.crossJoin(F.broadcast(lengths)).select(*df.columns, F.explode(substrings_of(F.col(text), F.col("lengths"))).alias("part"))
+
+
 def matched_keys(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
     """The keys each unit matched at its winning tier, with the instance table and candidate key tables."""
     units, inst = _units(t)
@@ -96,10 +103,7 @@ def _match_tiers(units: DataFrame, ck: DataFrame, ck_company: DataFrame, ck_all:
     done = done.unionByName(t2.select(*UNIT)).distinct()
     with_cn = nk.filter(F.col("key_type") == "cn").select(*UNIT).distinct().join(done, UNIT, "left_anti")
     cn_names = ck_all.filter(F.col("key_type") == "cn").select("key")
-    longest = cn_names.agg(F.max(F.length("key")).alias("longest"))
-    parts = with_cn.crossJoin(F.broadcast(longest)).select(
-        *UNIT, F.explode(substrings(F.col("text"), 2)).alias("part"), "longest").filter(
-        F.length("part") <= F.col("longest"))
+    parts = text_parts(with_cn, "text", cn_names, "key")
     t3 = parts.join(cn_names, F.col("part") == F.col("key")).select(
         *UNIT, F.lit("cn").alias("key_type"), "key", F.lit(3).alias("tier")).distinct()
     return t1.unionByName(t2).unionByName(t3).join(units, UNIT)
@@ -125,9 +129,9 @@ def candidate_match(t: Tables) -> DataFrame:
     ckm = ck.join(keys_used, ["key_type", "key"], "left_semi").filter(F.col("ltitle") != "").groupBy(
         "key_type", "key", "ltitle", "company_id").agg(F.min("candidate_id").alias("candidate_id"))
     mi = matched.join(inst.filter(F.col("lnote") != ""), UNIT)
-    note_parts = mi.select("*", F.explode(substrings(F.col("lnote"), 1)).alias("part"))
+    note_parts = text_parts(mi, "lnote", ckm, "ltitle")
     c1 = note_parts.join(ckm, ["key_type", "key"]).filter(F.col("part") == F.col("ltitle"))
-    title_parts = ckm.select("*", F.explode(substrings(F.col("ltitle"), 1)).alias("part"))
+    title_parts = text_parts(ckm, "ltitle", mi, "lnote")
     c2 = mi.join(title_parts, ["key_type", "key"]).filter(F.col("part") == F.col("lnote"))
     c = c1.select(*UNIT, "tier", "client_id", "candidate_id", "company_id", "mapping_id", "node_no").unionByName(
         c2.select(*UNIT, "tier", "client_id", "candidate_id", "company_id", "mapping_id", "node_no"))
