@@ -120,8 +120,9 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS)
     position = np.arange(n) - first[words.doc] if n else np.zeros(0, np.int64)
     left = count[words.doc] - position if n else np.zeros(0, np.int64)
     for k in range(width):
-        here = left > k
-        rolled[: n - k or n][here[: n - k or n]] += mix(words.hash[k:] + _U(k))[here[: n - k or n]] if k else mix(words.hash)
+        end = max(n - k, 0)
+        here = left[:end] > k
+        rolled[:end][here] += mix(words.hash[k:] + _U(k))[here]
     keep = (left >= width) | (position == 0)
     starts = np.concatenate([[0], np.cumsum(np.where(count == 0, 0, np.maximum(count - width + 1, 1)))])
     return mix(rolled[keep]), starts
