@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
-from placeflow.llm.similar_texts import COORDINATES, SIMILARITY, _minima, classes, shingle_sets
-from placeflow.llm.tables import cut
+from placeflow.llm.similar_texts import COORDINATES, SIMILARITY, _minima, classes, hashed, shingle_sets
 
 #: Bands of four minima: 1 - (1 - 0.8**4)**32 finds all but one pair in ten million at similarity 0.8.
 BANDS, BAND = 32, 4
@@ -80,9 +79,9 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = tb.mix(bands * _U(3) + minima[:, k * BANDS:(k + 1) * BANDS] + np.arange(BANDS, dtype=_U))
             sketch = (tb.mix(minima) & _U(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
+                [batch["doc_id"].slice(a, b - a), batch["row_key"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
-                 pa.array([x.tobytes() for x in sketch], pa.binary())], ["doc_id", "first_key", "second_key", "size", "bands", "sketch"])
+                 pa.array([x.tobytes() for x in sketch], pa.binary())], ["doc_id", "row_key", "first_key", "second_key", "size", "bands", "sketch"])
 
 
 def _shared_bands(records: DataFrame) -> DataFrame:
@@ -92,6 +91,5 @@ def _shared_bands(records: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id and links of every document, as the similarity join gives them, with candidates from shared bands."""
-    found = cut(docs.select("doc_id", "text").mapInArrow(
-        _records, "doc_id long, first_key long, second_key long, size int, bands array<long>, sketch binary"))
-    return classes(docs, found, _shared_bands, similarity)
+    found = hashed(docs, _records, "doc_id long, row_key long, first_key long, second_key long, size int, bands array<long>, sketch binary")
+    return classes(docs, found, _shared_bands, similarity).select("doc_id", "class_id", "links")

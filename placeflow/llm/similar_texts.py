@@ -19,7 +19,8 @@ each task returns, per record, its number of links and one link into its group.
 
 Null and empty texts have no shingles; they are equal to one another and form one
 class. A text of fewer than five words is one shingle. Repeated rows count as
-copies. Columns other than ``doc_id`` and ``text`` are ignored.
+copies, and rows without a doc_id as documents of their own; a class of such rows
+alone has no class_id. Columns other than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ _U = np.uint64
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64) * _U(2) + _U(1)
 _TERMS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64)
-_RECORD = "doc_id long, first_key long, second_key long, size int, paths array<long>, sketch binary"
+_RECORD = "doc_id long, row_key long, first_key long, second_key long, size int, paths array<long>, sketch binary"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +98,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             paths = _paths(minima).reshape(b - a, -1).view(np.int64)
             sketch = (tb.mix(minima) & _U(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
+                [batch["doc_id"].slice(a, b - a), batch["row_key"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * RUNS * DEPTH), pa.array(paths.ravel())),
                  pa.array([x.tobytes() for x in sketch], pa.binary())],
-                ["doc_id", "first_key", "second_key", "size", "paths", "sketch"])
+                ["doc_id", "row_key", "first_key", "second_key", "size", "paths", "sketch"])
 
 
 def in_blocks(members: DataFrame, key: str, count: str) -> DataFrame:
@@ -223,31 +224,59 @@ def path_buckets(records: DataFrame) -> DataFrame:
     return ended.select("node", "id", "n")
 
 
+def row_key() -> F.Column:
+    """Equal for repeated rows only."""
+    return F.xxhash64("doc_id", "text")
+
+
+def hashed(docs: DataFrame, records: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``records`` finds in every row of ``docs``, and the row's number ``row``, which tells equal rows apart."""
+    found = docs.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(records, schema)
+    return cut(found.withColumn("row", F.monotonically_increasing_id()))
+
+
 def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Classes and links of ``docs`` among the records that ``buckets`` brings together; ``found`` holds their sets' keys and sketches."""
+    """doc_id, row_key, class, class_id and links of every row of ``docs``.
+
+    ``found`` holds the keys and sketches of the rows' sets. Of the rows with equal
+    sets, one is the record that ``buckets`` brings together with others.
+    """
     keys = ["first_key", "second_key", "size"]
-    equal = cut(found.groupBy(keys).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
-    records = found.join(equal.where("size > 0").select("id"), F.col("doc_id") == F.col("id")).drop("doc_id", *keys)
+    equal = cut(found.groupBy(keys).agg(
+        F.min("row").alias("id"), F.min_by("row_key", "row").alias("row_key"), F.min("doc_id").alias("least"), F.count("*").alias("copies")))
+    records = found.join(equal.where("size > 0").select("id"), F.col("row") == F.col("id")).drop("doc_id", "row_key", "row", *keys)
     blocks = in_blocks(buckets(records).join(records.select("id", "sketch"), "id"), "node", "n")
     candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(_alike, "u long, v long").distinct()
     families = cut(components(candidates).select(F.col("node").alias("id"), F.col("root").alias("family")))
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
-    families = families.join(sizes, "family").join(equal.select("id", "copies"), "id")
-    sets = docs.select(F.col("doc_id").alias("id"), "text").join(families, "id").mapInArrow(
-        _set_bytes, "id long, family long, members long, copies long, shingles binary")
+    families = families.join(sizes, "family").join(equal.select("id", "row_key", "copies"), "id")
+    texts = docs.select(row_key().alias("row_key"), "text").join(families, "row_key").dropDuplicates(["row_key"])  # a repeated row is read once
+    sets = texts.mapInArrow(_set_bytes, "id long, family long, members long, copies long, shingles binary")
     linked = cut(in_blocks(sets, "family", "members").select("family", "i", "j", "id", "own", "copies", "shingles").mapInArrow(
         _linked(similarity), "id long, links long, root long"))
-    roots = components(linked.select(F.col("id").alias("u"), F.col("root").alias("v")))
+    roots = cut(components(linked.select(F.col("id").alias("u"), F.col("root").alias("v"))))
+    least = roots.join(equal.select(F.col("id").alias("node"), "least"), "node").groupBy("root").agg(F.min("least").alias("class_id"))
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
-    records = equal.join(roots, F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
-        *keys, F.coalesce("root", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return found.select("doc_id", *keys).join(records, keys).select("doc_id", "class_id", "links")
+    records = equal.join(roots.join(least, "root"), F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
+        *keys, F.coalesce("root", "id").alias("class"), F.coalesce("class_id", "least").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return found.select("doc_id", "row_key", *keys).join(records, keys).drop(*keys)
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    return classes(docs, hashed(docs, _records, _RECORD), path_buckets, similarity)
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id (smallest doc_id of the class) and links (number of documents at least so similar) per document."""
-    found = cut(docs.select("doc_id", "text").mapInArrow(_records, _RECORD))
-    return classes(docs, found, path_buckets, similarity)
+    return _classes(docs, similarity).select("doc_id", "class_id", "links")
+
+
+def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of each class of similar texts, with all its columns: the one with the smallest doc_id; null ids come last."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = _classes(docs, similarity).groupBy("class").agg(F.min(order).alias("first")).select("first.row_key")
+    return docs.withColumn("row_key", row_key()).join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def similar_texts_job(spark: SparkSession, path: str) -> DataFrame:

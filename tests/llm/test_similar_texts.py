@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from placeflow.llm import similar_texts as st
+from placeflow.llm.fingerprints import near_copies
 
 
 def shingles(text):
@@ -57,5 +58,29 @@ def test_same_classes_and_links_as_all_pairs(spark, monkeypatch, block):
     assert got == brute_force(texts)
 
 
+@pytest.mark.parametrize("find", [st.similar_texts, near_copies])
+def test_repeated_rows_and_rows_without_id(spark, find):
+    texts = corpus(3)
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rows += [rows[75]] * 3 + [rows[0]] * 2 + [(None, texts[76]), (None, texts[77] + " end"), (None, "alone without an id"), (5, "another text under a known id")]
+    expected = brute_force([t for _, t in rows])
+    ids = {}
+    for k, (i, _) in enumerate(rows):
+        ids.setdefault(expected[k][0], []).append(i)
+    least = {root: min((i for i in own if i is not None), default=None) for root, own in ids.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted(map(tuple, find(docs).collect()), key=str)
+    assert got == sorted(((i, least[expected[k][0]], expected[k][1]) for k, (i, _) in enumerate(rows)), key=str)
+
+
+def test_one_row_of_each_class(spark):
+    texts = corpus(3)
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    rows += [rows[0]] * 3 + [(None, "no id but a text", "x")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    first = {root for root, _ in brute_force(texts).values()}
+    assert sorted(map(tuple, st.one_of_each(docs).collect()), key=str) == sorted([rows[i] for i in first] + [rows[-1]], key=str)
+
+
 def test_no_documents(spark):
     assert st.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
