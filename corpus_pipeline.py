@@ -19,30 +19,32 @@ from placeflow.session import shared_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents without a letter; the others get the language that the network reads in them."""
-    found = language.identify(docs, language.fit(docs)).select("doc_id", "lang_pred")
-    found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = language.identify(docs, language.fit(docs), docs.columns)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that the toxicity network scores 0.5 or more."""
-    labels = read(spark, path, "labels").select("doc_id", "toxic")
+    labels = read(spark, path, "labels").select("doc_id", "toxic").distinct()
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    clean = toxicity.score(docs, model).where("score < 0.5").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi").select(docs.columns)
+    return toxicity.score(docs, model, docs.columns).where("score < 0.5").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of similar texts."""
-    first = similar_texts.similar_texts(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each class of similar texts, once if its row is repeated."""
+    return similar_texts.one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Cut out strings of 200 bytes that occur more than once; documents with no letter left go."""
-    rest = repeated_bytes.without_repeated(docs).select("doc_id", F.col("text").alias("rest")).where(F.col("rest").rlike(r"\p{L}"))
-    columns = [F.col("rest").alias(c) if c == "text" else F.length("rest").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return docs.drop("text", "n_chars").join(rest, "doc_id").select(columns)
+    """Cut out strings of 200 bytes that occur more than once; documents with no letter left go.
+
+    No two texts are equal by now, so a text's hash identifies its row, also where doc_id is null.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.xxhash64("text").alias("doc_id"), "text", F.struct(*others).alias("row"))
+    rest = repeated_bytes.without_repeated(rows, others=["row"]).where(F.col("text").rlike(r"\p{L}"))
+    size = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in others else None
+    return rest.select(*(F.col("text") if c == "text" else size.alias(c) if c == "n_chars" else F.col(f"row.{c}") for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ other than ``doc_id``, ``text`` and ``lang`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
 from placeflow.llm.recurrent import PAD, Adam, Layer, states
-from placeflow.llm.tables import fitted, read
+from placeflow.llm.tables import fitted, read, row_texts, rows_with_text
 
 SAMPLE = 300
 HIDDEN = 8
@@ -113,44 +113,45 @@ class Labeller:
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Labeller | None:
     """Train on up to ``sample`` texts of each language of ``labelled`` (doc_id, text, lang)."""
-    labelled = labelled.where("lang is not null and length(text) > 0")
+    labelled = labelled.where("lang is not null and length(text) > 0").withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
     languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     if not languages:
         return None
-    chosen = [labelled.where(F.col("lang") == x).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for x in languages]
+    chosen = [labelled.where(F.col("lang") == x).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for x in languages]
     ids = [r["doc_id"] for part in chosen for r in part.collect()]
 
     def train(rows: pa.Table) -> Labeller:
-        rows = rows.sort_by("doc_id").to_pydict()
+        rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending")]).to_pydict()
         model = Labeller(languages)
         model.train([t.encode() for t in rows["text"]], np.array([languages.index(x) for x in rows["lang"]]))
         return model
 
-    return fitted(labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang"), train)
+    return fitted(labelled.where(F.col("doc_id").isin(ids)).groupBy("doc_id", "lang").agg(F.min("text").alias("text")), train)
 
 
-def identify(docs: DataFrame, model: Labeller | None) -> DataFrame:
-    """doc_id, lang_pred and score (its mean probability) of every document."""
+def identify(docs: DataFrame, model: Labeller | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred and score (its mean probability) of every document."""
     unknown = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")]
     if model is None:
-        return docs.select("doc_id", *unknown)
+        return docs.select(*keep, *unknown)
     weights, languages = model.weights, model.languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Labeller(languages)
         network.weights = weights
         for batch in batches:
-            data, offsets = tb.utf8(batch["text"])
+            data, offsets = tb.utf8(row_texts(batch))
             for a, b in tb.slices(offsets, 4_000_000):
                 shares = network.documents(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 best = shares.argmax(axis=1)
                 known = batch["letters"].slice(a, b - a).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), pa.array(np.where(known, np.array(languages, object)[best], UNKNOWN), pa.string()),
-                     pa.array(np.where(known, np.clip(shares[np.arange(b - a), best], 0, 1), 0.0))], ["doc_id", "lang_pred", "score"])
+                    [batch["kept"].slice(a, b - a), pa.array(np.where(known, np.array(languages, object)[best], UNKNOWN), pa.string()),
+                     pa.array(np.where(known, np.clip(shares[np.arange(b - a), best], 0, 1), 0.0))], ["kept", "lang_pred", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select("doc_id", "text", letters).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    rows = rows_with_text(docs, keep, letters)
+    return rows.mapInArrow(run, rows.select("kept").schema.add("lang_pred", "string").add("score", "double")).select("kept.*", "lang_pred", "score")
 
 
 def _remainder(modulus: int) -> F.Column:

@@ -24,7 +24,7 @@ occurs twice, both lose all their bytes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -265,31 +265,36 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(0)
                 spans.append(0)
             kept.append(text.tobytes())
+        others = [c for c in batch.schema.names if c not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            [*(batch[c] for c in others), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+            [*others, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pa.array([x.as_py().decode(errors="ignore") for x in batch["kept"]], pa.string())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"])
+        others = [c for c in batch.schema.names if c != "kept"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), texts], [*others, "text"])
 
 
-def without_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id and the text left of every document; characters that a removed string cut in two are dropped."""
-    return remove_repeated(docs, length).select("doc_id", "kept").mapInArrow(_as_text, "doc_id long, text string")
+def without_repeated(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``others`` and the text left of every document; characters that a removed string cut in two are dropped."""
+    rest = remove_repeated(docs, length, others).select("doc_id", *others, "kept")
+    return rest.mapInArrow(_as_text, rest.drop("kept").schema.add("text", "string"))
 
 
-def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and ``kept`` (the bytes left, which may cut a character) of every document.
+def remove_repeated(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``others``, n_bytes, n_removed, n_spans and ``kept`` (the bytes left, which may cut a character) of every document.
 
-    ``docs`` has a unique long ``doc_id`` and ``text``; other columns are ignored.
+    ``docs`` has a unique long ``doc_id`` and ``text``; columns that are not named are ignored.
     """
-    texts = docs.select("doc_id", "text").repartition("doc_id")
+    texts = docs.select("doc_id", *others, "text").repartition("doc_id")
     spans = repeated_spans(docs, texts, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = docs.select("doc_id", *others).schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return texts.join(spans, "doc_id", "left").select("doc_id", *others, "text", "spans").mapInArrow(_kept, schema.add("kept", "binary"))
 
 
 def repeated_bytes_job(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeflow.session import shared_dir
 
@@ -16,6 +17,16 @@ def read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def rows_with_text(docs: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+    """``kept`` (a struct of the columns ``keep``), the text unless it is among them, and ``more``."""
+    return docs.select(F.struct(*keep).alias("kept"), *(() if "text" in keep else ("text",)), *more)
+
+
+def row_texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch of ``rows_with_text``."""
+    return batch["text"] if "text" in batch.schema.names else batch["kept"].field("text")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the shared checkpoint folder, so that a lost executor costs nothing."""
     spark = df.sparkSession

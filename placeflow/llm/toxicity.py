@@ -18,7 +18,7 @@ documents of both classes every text scores 0. Columns other than ``doc_id`` and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
 from placeflow.llm.recurrent import PAD, Adam, Layer, states
-from placeflow.llm.tables import fitted, read
+from placeflow.llm.tables import fitted, read, row_texts, rows_with_text
 
 SAMPLE = 1500
 WINDOW, STRIDE = 64, 48
@@ -249,7 +249,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Scorer | None:
     labelled = labelled.where("toxic in (0, 1) and length(text) > 0")
     ids: dict[int, int] = {}
     for toxic in (0, 1):
-        chosen = labelled.where(F.col("toxic") == toxic).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
+        chosen = labelled.where(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
         if not chosen:
             return None
         ids |= {r["doc_id"]: toxic for r in chosen}
@@ -260,25 +260,26 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Scorer | None:
         model.train(rows["text"], np.array([ids[i] for i in rows["doc_id"]]))
         return model
 
-    return fitted(labelled.where(F.col("doc_id").isin(list(ids))).select("doc_id", "text"), train)
+    return fitted(labelled.where(F.col("doc_id").isin(list(ids))).groupBy("doc_id").agg(F.min("text").alias("text")), train)
 
 
-def score(docs: DataFrame, model: Scorer | None) -> DataFrame:
-    """doc_id and score (0 to 1) of every document."""
+def score(docs: DataFrame, model: Scorer | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and score (0 to 1) of every document."""
     if model is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return docs.select(*keep, F.lit(0.0).alias("score"))
     weights, lists = model.weights, model.lists
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Scorer()
         network.weights, network.lists = weights, lists
         for batch in batches:
-            data, offsets = tb.utf8(batch["text"])
+            data, offsets = tb.utf8(row_texts(batch))
             for a, b in tb.slices(offsets, 8_000_000):
                 scores = network.scores(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch["kept"].slice(a, b - a), pa.array(scores)], ["kept", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    rows = rows_with_text(docs, keep)
+    return rows.mapInArrow(run, rows.select("kept").schema.add("score", "double")).select("kept.*", "score")
 
 
 def toxicity_job(spark: SparkSession, path: str) -> DataFrame:
