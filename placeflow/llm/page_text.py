@@ -34,6 +34,11 @@ _ROWS = {"tr", "thead", "tbody", "tfoot"}
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "td", "th"}, {"table"}),
         **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"td", "th"}, {"table"})), "body": ({"head"}, {"html"})}
+#: A part of a table stands directly in one of these; what else is open in there ends before it.
+_GROUPS = {"table", "thead", "tbody", "tfoot"}
+WITHIN = {"td": _GROUPS | {"tr"}, "th": _GROUPS | {"tr"}, "tr": _GROUPS, **dict.fromkeys(("thead", "tbody", "tfoot"), {"table"})}
+#: What can stand in a page's head; any other tag or text ends it.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
@@ -64,16 +69,37 @@ class Tree(HTMLParser):
         if last:
             del self.open[last:]
 
+    def _back_to(self, tags: set[str]) -> None:
+        """End what is open within the innermost element of ``tags``."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in tags:
+                del self.open[k + 1:]
+                break
+            if self.open[k].tag == "template":
+                break
+
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS:
             self._end(*ENDS[tag])
         elif tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "button", "object"})
+        if tag in WITHIN:
+            self._back_to(WITHIN[tag])
+            if tag in ("td", "th") and self.open[-1].tag in _GROUPS:
+                self.open[-1].children.append(row := Node("tr"))
+                self.open.append(row)
         given = dict(attrs)
         shown = tag not in UNSEEN and "hidden" not in given and not _HIDING.search(given.get("style") or "")
         node = Node(tag, shown, given.get("start"))
         self.open[-1].children.append(node)
-        if tag not in VOID:
+        if tag not in VOID and not (tag == "form" and self.open[-1].tag in _GROUPS | {"tr"}):  # a form among rows or cells holds none of them
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -81,8 +107,12 @@ class Tree(HTMLParser):
             if self.open[k].tag == tag:
                 del self.open[k:]
                 break
+            if tag == "form" and self.open[k].tag == "table":
+                break
 
     def handle_data(self, data: str) -> None:
+        if _BLANK.sub("", data):
+            self._end_head()
         self.open[-1].children.append(data)
 
 
@@ -188,13 +218,17 @@ def render(top: Node) -> list[str]:
 
 
 def _outside(table: Node, lines: Lines) -> None:
-    """Text of a table that stands in no cell, such as its caption, comes first."""
+    """Text of a table, row group or row that stands in no cell, such as a caption, comes first."""
     for child in table.children:
         if isinstance(child, str):
             lines.put(child)
-        elif child.shown and child.tag not in _ROWS:
+        elif child.shown and child.tag in _ROWS:
+            lines.end()
+            _outside(child, lines)
+        elif child.shown and not (table.tag == "tr" and child.tag in ("td", "th")):
             lines.end()
-            lines.add(render(child))
+            if found := render(child):
+                lines.add(found)
 
 
 def _mark(item: Node, parent: Node, numbers: dict[int, int]) -> str:

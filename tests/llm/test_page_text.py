@@ -44,6 +44,20 @@ def test_odd_pages():
     assert visible_text("<table>loose<tr><td></td></tr></table>") == "loose"
 
 
+def test_content_after_a_head_without_end_tag():
+    assert visible_text("<html><head><meta charset=x><title>T</title><style>p{}</style>\n<p>one<p>two") == "one\n\ntwo"
+    assert visible_text("<head><title>T</title>text <b>more</b>") == "text more"
+    assert visible_text("<head><noscript><img src=x>y</noscript><script>z</script></head><body>text") == "text"
+
+
+def test_rows_and_cells_with_tags_left_out_or_misplaced():
+    assert visible_text("<table><tbody><td>a<td>b<tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert visible_text("<table><tr><form><td>a<td>b</form><tr><td>c</table>end") == "a  b\nc\n\nend"
+    assert visible_text("<form><table><tr></form><td>a<td>b</table></form>") == "a  b"
+    assert visible_text("<table><tr>loose <i>text</i><td>a<tbody>more<tr hidden>not this<tr><span><td>b</table>") == "loose\ntext\nmore\na\nb"
+    assert visible_text("<table><tr><form>words</form><td>a</table>") == "words\na"
+
+
 def test_all_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x", "y"), (1, "u", "<p>x", "y"), (2, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, page_texts(pages).collect()), key=str) == [(1, "u", "x"), (1, "u", "x"), (2, None, "")]
