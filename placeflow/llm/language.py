@@ -29,6 +29,7 @@ SEGMENT = 256
 STEPS = 350
 _TRAINED = 96
 _BATCH = 128
+_FEW = 32  # languages that STEPS are enough for
 _NONE = 256  # input before a text's first and after its last byte
 UNKNOWN = "und"
 
@@ -59,11 +60,13 @@ class Labeller:
         return logits
 
     def train(self, texts: list[bytes], labels: np.ndarray, steps: int = STEPS, seed: int = 2) -> None:
+        """Every language gets its share of the segments; past ``_FEW`` languages, steps grow with their number."""
+        steps = -(-steps * max(len(self.languages), _FEW) // _FEW)
         random, optimizer = np.random.default_rng(seed), Adam(self.weights, 0.02)
         members = [np.flatnonzero(labels == k) for k in range(len(self.languages))]
         for step in range(steps):
             optimizer.rate = 0.02 * (1 - 0.9 * step / steps)
-            chosen = np.arange(_BATCH) % len(members)
+            chosen = (np.arange(_BATCH) + (step * _BATCH if len(members) > _BATCH else 0)) % len(members)
             codes = np.full((_TRAINED, _BATCH), _NONE)
             for k, language in enumerate(chosen):
                 text = texts[random.choice(members[language])]

@@ -45,6 +45,19 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= x[1] <= 1 for x in got.values())
 
 
+def test_each_of_very_many_languages_is_trained():
+    names, seen = [f"{k:03}" for k in range(300)], set()
+    model = language.Labeller(names)
+
+    class Texts(list):
+        def __getitem__(self, k):
+            seen.add(k)
+            return super().__getitem__(k)
+
+    model.train(Texts(name.encode() * 4 for name in names), np.arange(300), steps=1)
+    assert seen == set(range(300))
+
+
 def test_no_labels_is_no_model(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.fit(docs)).collect()[0].lang_pred == "und"
