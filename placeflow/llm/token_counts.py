@@ -8,6 +8,7 @@ replay, replaces itself and counts once.
 
 A null text on a side that exists (its ``version`` is not null) is an empty
 document of no tokens. Null sources and languages form groups of their own.
+A change under a tokenizer version whose vocabulary is not given fails.
 Groups without documents left are dropped from the totals.
 """
 
@@ -28,11 +29,17 @@ _SIDE = "source string, lang string, version string, sign int, text string"
 
 
 def count_tokens(rows: DataFrame, vocabularies: dict[str, str]) -> DataFrame:
-    """source, lang, version, sign and ``tokens`` of each row's text under the byte-level vocabulary of its version."""
+    """source, lang, version, sign and ``tokens`` of each row's text under the byte-level vocabulary of its version.
+
+    A version without a vocabulary is an error that names it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = {version: ByteEncoder(path) for version, path in vocabularies.items()}
         for batch in batches:
+            unknown = {v for v in pa.compute.unique(batch["version"]).to_pylist() if v not in encoders}
+            if unknown:
+                raise ValueError(f"no vocabulary for tokenizer version {', '.join(sorted(map(repr, unknown)))}")
             for version, encoder in encoders.items():
                 own = batch.filter(pa.compute.equal(batch["version"], version))
                 for part, _, starts in encoded([own] if own.num_rows else [], encoder):
