@@ -4,7 +4,7 @@ Two documents are linked if the Jaccard similarity of their sets of five-word
 shingles is 0.8 or more. The join follows chosen paths:
 
 1. Documents with equal sets are one record from here on.
-2. In each of ``RUNS`` repeated runs, every record follows a path: a node of the
+2. In each of ``RUNS`` or more repeated runs, every record follows a path: a node of the
    path samples one coordinate of the record's minima, and the shared token found
    there names the next node. Similar records share tokens, so they tend to stay
    together, while others part. Splitting stops as soon as a bucket is small.
@@ -14,8 +14,10 @@ shingles is 0.8 or more. The join follows chosen paths:
    compared exactly, again in pairs of blocks, and linked records form classes.
 
 A pair of similarity 0.8 stays together over three splits in half of the runs, so
-twelve runs miss fewer than one such pair in a thousand. No pairs are written out:
-each task returns, per record, its number of links and one link into its group.
+twelve runs miss fewer than one such pair in a thousand. Records whose buckets took
+more splits go through further runs, as many as ``RECALL`` asks for at that depth.
+No pairs are written out: each task returns, per record, its number of links and one
+link into its group.
 
 Null and empty texts have no shingles; they are equal to one another and form one
 class. A text of fewer than five words is one shingle. Repeated rows count as
@@ -25,6 +27,7 @@ alone has no class_id. Columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +42,8 @@ from placeflow.llm.tables import cut, group_starts, read, whole_groups
 SIMILARITY = 0.8
 RUNS = 12
 DEPTH = 6
+#: Share of the pairs of similarity SIMILARITY that come together in some run.
+RECALL = 0.999
 COORDINATES = 128
 #: Records compared with one another in one task; larger buckets are split further or compared in pairs of blocks.
 BLOCK = 256
@@ -74,11 +79,19 @@ def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def runs_for(splits: int) -> int:
+    """Runs after which a share RECALL of the pairs has stayed together over ``splits`` splits at least once."""
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**splits))
+
+
+MOST_RUNS = max(RUNS, runs_for(DEPTH))
+
+
 def _paths(minima: np.ndarray) -> np.ndarray:
     """Nodes of every run's path, [record, run, depth]."""
     n = len(minima)
-    out = np.zeros((n, RUNS, DEPTH), np.uint64)
-    for run in range(RUNS):
+    out = np.zeros((n, MOST_RUNS, DEPTH), np.uint64)
+    for run in range(MOST_RUNS):
         node = np.full(n, tb.mix(np.array([run + 1], np.uint64))[0])
         for depth in range(DEPTH):
             chosen = (tb.mix(node + _U(1)) % _U(COORDINATES)).astype(np.int64)
@@ -99,7 +112,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch = (tb.mix(minima) & _U(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(a, b - a), batch["row_key"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * RUNS * DEPTH), pa.array(paths.ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * MOST_RUNS * DEPTH), pa.array(paths.ravel())),
                  pa.array([x.tobytes() for x in sketch], pa.binary())],
                 ["doc_id", "row_key", "first_key", "second_key", "size", "paths", "sketch"])
 
@@ -209,18 +222,27 @@ def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def path_buckets(records: DataFrame) -> DataFrame:
     """(node, id, n): the bucket in which each record's path ends, in every run, with the bucket's size."""
-    members = records.select("id", F.posexplode(F.array(*[F.col("paths")[run * DEPTH] for run in range(RUNS)])).alias("run", "node"))
-    ended = None
-    for depth in range(DEPTH):
-        if depth:
-            members = members.join(records.select("id", "paths"), "id").select("id", "run", F.expr(f"paths[run * {DEPTH} + {depth}]").alias("node"))
-        counts = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        members = cut(members.join(counts, "node"))
-        small = members if depth == DEPTH - 1 else members.where(F.col("n") <= BLOCK)
-        ended = small if ended is None else ended.union(small)
-        members = members.where(F.col("n") > BLOCK).drop("n")
-        if members.limit(1).count() == 0:
-            break
+    ended, first, last = None, 0, RUNS
+    while first < last:
+        nodes = F.array(*[F.col("paths")[run * DEPTH] for run in range(first, last)])
+        members = records.select("id", F.posexplode(nodes).alias("run", "node")).withColumn("run", F.col("run") + first)
+        deep, splits = None, 0
+        for depth in range(DEPTH):
+            if depth:
+                members = members.join(records.select("id", "paths"), "id").select("id", "run", F.expr(f"paths[run * {DEPTH} + {depth}]").alias("node"))
+            counts = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+            members = cut(members.join(counts, "node"))
+            splits = depth + 1
+            small = members if depth == DEPTH - 1 else members.where(F.col("n") <= BLOCK)
+            ended = small if ended is None else ended.union(small)
+            members = members.where(F.col("n") > BLOCK).drop("n")
+            if depth == DEPTH - 1 or members.limit(1).count() == 0:
+                break
+            if deep is None and runs_for(splits + 1) > last:
+                deep = members.select("id").distinct()
+        first = last
+        if deep is not None:  # only these took more splits than the runs so far make up for
+            records, last = records.join(deep, "id", "left_semi"), runs_for(splits)
     return ended.select("node", "id", "n")
 
 

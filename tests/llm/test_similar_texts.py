@@ -82,5 +82,14 @@ def test_one_row_of_each_class(spark):
     assert sorted(map(tuple, st.one_of_each(docs).collect()), key=str) == sorted([rows[i] for i in first] + [rows[-1]], key=str)
 
 
+def test_records_that_split_often_go_through_more_runs(spark, monkeypatch):
+    monkeypatch.setattr(st, "BLOCK", 4)
+    size = st.MOST_RUNS * st.DEPTH
+    rows = [(i, list(range(size))) for i in range(6)] + [(i, list(range(size, 2 * size))) for i in (6, 7)]
+    found = st.path_buckets(spark.createDataFrame(rows, "id long, paths array<long>")).groupBy("id").count().collect()
+    assert all((1 - st.SIMILARITY**st.DEPTH) ** r["count"] <= 0.001 for r in found if r.id < 6)
+    assert {r.id: r["count"] for r in found} == {i: st.MOST_RUNS if i < 6 else st.RUNS for i in range(8)}
+
+
 def test_no_documents(spark):
     assert st.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
