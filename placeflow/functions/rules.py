@@ -70,6 +70,26 @@ API_STAGES = (
 )
 API_STAGE_DEFAULT = 10
 
+# Stages in uploaded forecast files, read in the same way.
+FILE_STAGES = (
+    ("简历推荐", 10),
+    ("推荐简历", 10),
+    ("客户一面", 25),
+    ("客户1面", 25),
+    ("客户二面", 35),
+    ("客户2面", 35),
+    ("客户三面", 40),
+    ("客户3面", 40),
+    ("终面", 50),
+    ("客户终面", 50),
+    ("offer谈判", 80),
+    ("offer", 80),
+    ("待发offer", 85),
+    ("已发offer", 90),
+    ("入职", 100),
+    ("已入职", 100),
+)
+
 # Stage keywords counted (case-sensitive, non-exclusive) in pipeline health.
 PIPELINE_STAGE_COUNTS = (
     ("stage_shortlist", "Shortlist"),
@@ -82,12 +102,22 @@ PIPELINE_STAGE_COUNTS = (
 )
 
 
+def named_stage_rate(stage: str | Column, stages: Sequence[tuple[str, int]], default: int = API_STAGE_DEFAULT) -> Column:
+    """Percent of the entry that equals the stage, else of the first that holds it or is held by it, else ``default``."""
+    name = F.coalesce(strip(stage), F.lit(""))
+    exact = F.coalesce(*[F.when(name == key, value) for key, value in stages])
+    part = F.coalesce(*[F.when(name.contains(key) | F.lit(key).contains(name), value) for key, value in stages])
+    return F.when(name == "", default).otherwise(F.coalesce(exact, part, F.lit(default)))
+
+
 def api_stage_rate(stage: str | Column) -> Column:
     """Success in percent of a stage named by the applicant tracking interface."""
-    name = F.coalesce(strip(stage), F.lit(""))
-    exact = F.coalesce(*[F.when(name == key, value) for key, value in API_STAGES])
-    part = F.coalesce(*[F.when(name.contains(key) | F.lit(key).contains(name), value) for key, value in API_STAGES])
-    return F.when(name == "", API_STAGE_DEFAULT).otherwise(F.coalesce(exact, part, F.lit(API_STAGE_DEFAULT)))
+    return named_stage_rate(stage, API_STAGES)
+
+
+def file_stage_rate(stage: str | Column) -> Column:
+    """Success in percent of a stage as uploaded forecast files name it."""
+    return named_stage_rate(stage, FILE_STAGES)
 
 
 def _contains_any(c: Column, words: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ one is one shuffle on its grouping key after a map-side partial aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +96,15 @@ def deal_ledger(t: Tables) -> DataFrame:
     return conform(deal_frame(t), DEAL_COLUMNS)
 
 
+def deal_gross_profit(t: Tables, commission_rate: Decimal = Decimal("0.30")) -> DataFrame:
+    """Each deal's fee, the recruiter's commission on it and what is left."""
+    fee = F.col("fee_amount").cast("decimal(34,2)")
+    out = deal_ledger(t).withColumn("commission", (fee * F.lit(commission_rate)).cast("decimal(38,4)"))
+    return conform(out.withColumn("gross_profit", fee - F.col("commission")),
+                   "deal_id bigint, deal_date date, client_id bigint, user_id bigint, fee_amount decimal(38,2), "
+                   "commission decimal(38,4), gross_profit decimal(38,4)")
+
+
 def _deals(t: Tables, deals: DataFrame | None) -> DataFrame:
     return deals if deals is not None else deal_ledger(t)
 
@@ -317,6 +327,7 @@ def expense_breakdown(t: Tables, start: dt.date | None = None, end: dt.date | No
 
 # Jobs over a folder of tables, with default parameters.
 deal_ledger_job = job(deal_ledger)
+deal_gross_profit_job = job(deal_gross_profit)
 revenue_summary_job = job(revenue_summary)
 monthly_revenue_job = job(monthly_revenue)
 revenue_by_consultant_job = job(revenue_by_consultant)

@@ -1,9 +1,9 @@
 """Files landed in watched folders: routed to a dataset by name, read as CSV and imported once.
 
-The import appends to two tables: ``rows`` holds the data rows of each batch by
-dataset, ``log`` every landing with its outcome. The log is written last, so rows
+The import appends to two tables: ``rows`` holds the data rows of each batch,
+partitioned by dataset, ``log`` every landing with its outcome. The log is written last, so rows
 of a batch that failed halfway are never read. Of a file that landed again only
-the rows of the last landing count.
+the rows of the last landing count, but for datasets that keep a history.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import csv
 import io
 import sys
 import uuid
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,23 +36,51 @@ DATASETS = (
     ("forecast", ("forecast", "预测")),
 )
 COSTS = ("salary", "reimburse", "fixed")
+# Datasets of which every landing is kept, not only a path's last.
+WITH_HISTORY = ("consultants",)
 # Headers of cost files, by the ledger's columns.
 COST_HEADERS = {"booked_on": ("date", "日期"), "category": ("category", "费用类型"), "consultant": ("consultant", "顾问"),
                 "department": ("department", "部门"), "amount": ("amount", "金额"), "description": ("note", "备注")}
+_ROWS = "landing_id long, header array<string>, row_no int, fields array<string>, batch string, dataset string"
 DATE = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{1,2}/\d{1,2})$"
 NUMBER = r"^[+-]?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?$"
 
 
+class _Lines:
+    """The lines of a file for a CSV reader, without the comments between records."""
+
+    def __init__(self, text: str):
+        self.lines = io.StringIO(text, newline="")
+        self.between_records = True
+
+    def __iter__(self) -> _Lines:
+        return self
+
+    def __next__(self) -> str:
+        line = next(self.lines)
+        while self.between_records and line.startswith("#"):
+            line = next(self.lines)
+        self.between_records = False
+        return line
+
+
 def records(content: bytes | None) -> list[list[str]]:
-    """The records of a CSV file in UTF-8 or GBK, header first, without comments and blank lines."""
+    """The records of a CSV file in UTF-8 or GBK, header first, without comments and blank lines.
+
+    A comment is a line that starts with ``#`` where a record could start; what it says is never parsed.
+    """
     data = content or b""
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError:
         text = data.decode("gbk", "replace")
     csv.field_size_limit(sys.maxsize)
-    found = csv.reader(io.StringIO(text, newline=""))
-    return [r for r in found if r and r != [""] and not r[0].startswith("#") and (len(r) > 1 or r[0].strip())]
+    lines, out = _Lines(text), []
+    for record in csv.reader(lines):
+        lines.between_records = True
+        if len(record) > 1 or record and record[0].strip():
+            out.append(record)
+    return out
 
 
 # Executors may not have this package installed: its functions travel with the task.
@@ -70,25 +99,25 @@ def dataset_of(name: Column) -> Column:
 
 
 def routed(files: DataFrame) -> DataFrame:
-    """The last landing of each path that is not left out, with its dataset.
+    """The landings that are not left out, with their dataset and whether they are the ``last`` of their path.
 
     The file's own name decides, else the folders below ``watched``, outermost
-    first, up to a folder of finance reports.
+    first, up to a folder of finance reports. Earlier landings appear for datasets WITH_HISTORY only.
     """
-    # Found without the contents, which are read for these landings alone.
-    last = files.groupBy("file_path").agg(F.max(F.struct("landed_at", "landing_id")).alias("last")).select("last.landing_id")
+    # Found without the contents, which are read for the landings that count alone.
+    last = files.groupBy("file_path").agg(F.max(F.struct("landed_at", "landing_id")).alias("last")).select("last.landing_id", F.lit(True).alias("last"))
     parts = F.split("file_path", "/")
     name = F.element_at(parts, -1)
     folders = F.slice(parts, 1, F.size(parts) - 1)
     below = F.slice(folders, F.array_position(folders, "watched").cast("int") + 1, F.size(folders))
     hits = F.array_compact(F.transform(below, lambda f: F.when(F.lower(f).contains("finance"), "").otherwise(dataset_of(f))))
     left_out = F.exists(folders, lambda f: F.lower(f) == "backup") | name.startswith("~$") | name.rlike("预算|实际")
-    return files.join(last, "landing_id", "left_semi").where(~left_out).withColumn(
-        "dataset", F.coalesce(dataset_of(name), F.nullif(F.get(hits, F.lit(0)), F.lit(""))))
+    found = files.where(~left_out).withColumn("dataset", F.coalesce(dataset_of(name), F.nullif(F.get(hits, F.lit(0)), F.lit(""))))
+    return found.join(last, "landing_id", "left").fillna(False, ["last"]).where(F.col("last") | F.col("dataset").isin(*WITH_HISTORY))
 
 
 def import_watched_files(t: Tables, store: str) -> DataFrame:
-    """Import the landings that ``store`` has not seen; return the log of each path's last landing."""
+    """Import the landings that ``store`` has not seen; return the log of all landings that count, and whether each is the ``last`` of its path."""
     files = routed(t.landed_files)
     log = read_if_there(t.spark, f"{store}/log")
     new = files if log is None else files.join(log.select("landing_id"), "landing_id", "left_anti")
@@ -96,31 +125,48 @@ def import_watched_files(t: Tables, store: str) -> DataFrame:
     parsed = new.where("dataset IS NOT NULL").select("landing_id", "dataset", csv_records("content").alias("records"))
     rows = parsed.select("landing_id", "dataset", F.get("records", F.lit(0)).alias("header"),
                          F.posexplode("records").alias("row_no", "fields")).where("row_no > 0")
-    rows.write.parquet(f"{store}/rows/batch={batch}")
+    rows.write.partitionBy("dataset").parquet(f"{store}/rows/batch={batch}")
     counts = t.spark.read.schema(rows.schema).parquet(f"{store}/rows/batch={batch}").groupBy("landing_id").agg(F.count(F.lit(1)).alias("rows"))
     status = F.when(F.col("dataset").isNull(), "skipped").when(F.col("rows") == 0, "failed").otherwise("imported")
     new.select("landing_id", "file_path", "landed_at", "dataset").join(counts, "landing_id", "left").fillna(
         0, ["rows"]).withColumn("status", status).write.parquet(f"{store}/log/batch={batch}")
-    return t.spark.read.parquet(f"{store}/log").join(files.select("landing_id"), "landing_id", "left_semi")
+    return t.spark.read.parquet(f"{store}/log").join(files.select("landing_id", "last"), "landing_id")
+
+
+def imported_rows(log: DataFrame, store: str, datasets: Sequence[str]) -> DataFrame:
+    """The data rows of the landings in ``log`` that belong to ``datasets``, with each landing's path and time."""
+    landings = log.where(F.col("dataset").isin(*datasets)).select("landing_id", "batch", "file_path", "landed_at")
+    rows = log.sparkSession.read.schema(_ROWS).parquet(f"{store}/rows")
+    return rows.where(F.col("dataset").isin(*datasets)).join(landings, ["landing_id", "batch"])
 
 
 def watched_folder_import(t: Tables, store: str) -> DataFrame:
     """Each path of the watched folders with its dataset, outcome and number of rows."""
-    return conform(import_watched_files(t, store), "file_path string, dataset string, status string, rows bigint")
+    return conform(import_watched_files(t, store).where("last"), "file_path string, dataset string, status string, rows bigint")
+
+
+def field(*names: str) -> Column:
+    """The trimmed text under the first of the headers ``names`` that the file has and the row fills."""
+    header = F.transform("header", lambda h: F.lower(F.trim(h)))
+    return blank_to_null(F.coalesce(*[F.get("fields", F.array_position(header, n).cast("int") - 1) for n in names]))
+
+
+def date_of(text: Column) -> Column:
+    """2025-03-07 and 2025/3/7 as dates; anything else is null."""
+    return F.when(text.rlike(DATE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
+
+
+def number_of(text: Column, kind: str = "decimal(18,2)") -> Column:
+    """A number that may carry thousands separators; anything else is null."""
+    return F.when(text.rlike(NUMBER), F.replace(text, F.lit(","), F.lit("")).try_cast(kind))
 
 
 def cost_lines(rows: DataFrame) -> DataFrame:
     """Imported rows of cost files as cost lines; columns go by header, dates and amounts that can't be read are null."""
-    def field(names: tuple[str, ...]) -> Column:
-        header = F.transform("header", lambda h: F.lower(F.trim(h)))
-        return blank_to_null(F.coalesce(*[F.get("fields", F.array_position(header, n).cast("int") - 1) for n in names]))
-
     found = rows.select(F.col("file_path").alias("source_file"), "row_no", F.col("landed_at").alias("imported_at"),
                         F.col("file_path"), F.col("landed_at").alias("file_time"),
-                        *[field(names).alias(c) for c, names in COST_HEADERS.items()])
-    found = found.withColumns({
-        "booked_on": F.when(F.col("booked_on").rlike(DATE), F.replace("booked_on", F.lit("/"), F.lit("-")).try_cast("date")),
-        "amount": F.when(F.col("amount").rlike(NUMBER), F.replace("amount", F.lit(","), F.lit("")).try_cast("decimal(18,2)"))})
+                        *[field(*names).alias(c) for c, names in COST_HEADERS.items()])
+    found = found.withColumns({"booked_on": date_of(F.col("booked_on")), "amount": number_of(F.col("amount"))})
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared_schema("cost_lines") if f.name not in found.columns]
     return found.select("*", *missing)
 
@@ -128,13 +174,12 @@ def cost_lines(rows: DataFrame) -> DataFrame:
 def csv_cost_landing(t: Tables, store: str) -> DataFrame:
     """Cost lines of the watched folders' CSV files, kept in a cost ledger of their own."""
     spark, ledger = t.spark, f"{store}/ledger"
-    log = import_watched_files(t, store).where(F.col("dataset").isin(*COSTS))
-    files = log.select("landing_id", "batch", "file_path", "landed_at", F.col("landed_at").alias("file_time"))
+    log = import_watched_files(t, store).where(F.col("last") & F.col("dataset").isin(*COSTS))
+    files = log.withColumn("file_time", F.col("landed_at"))
     seen = read_if_there(spark, f"{ledger}/manifest")
     if seen is not None:
         files = files.join(seen.select(*VERSION), VERSION, "left_anti")
-    rows = spark.read.parquet(f"{store}/rows").join(files.drop("file_time"), ["landing_id", "batch"])
-    write_batch(cost_lines(rows), f"csv-{uuid.uuid4().hex}", ledger, files.select(*VERSION))
+    write_batch(cost_lines(imported_rows(files, store, COSTS)), f"csv-{uuid.uuid4().hex}", ledger, files.select(*VERSION))
     return conform(read_lines(spark, ledger).withColumnsRenamed({"imported_at": "landed_at", "description": "note"}).drop(
         "file_path").withColumnRenamed("source_file", "file_path"),
         "file_path string, row_no int, landed_at timestamp, booked_on date, cost_type string, category string, "
