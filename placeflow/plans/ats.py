@@ -10,6 +10,7 @@ broadcast them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from placeflow.functions.columns import (
     strip,
 )
 from placeflow.functions.rules import forecast_stage_rate, team_category
-from placeflow.operators.asof import interval_asof
+from placeflow.operators.asof import interval_asof, timeline
+from placeflow.session import store_dir
 from placeflow.settings import DEFAULT
+from placeflow.sources.published import write_together
 from placeflow.sources.tables import Tables, job
 
 
@@ -205,18 +208,38 @@ def activity_facts(t: Tables, start: dt.date = DEFAULT.start, end: dt.date = DEF
                         "submission_id bigint")
 
 
+def valid_contracts(t: Tables) -> DataFrame:
+    """Contracts that are neither deleted nor invalid."""
+    return t.contracts.filter((F.coalesce(F.col("is_deleted"), F.lit(0)) == 0) & (F.coalesce(F.col("invalid"), F.lit(0)) != 1))
+
+
+def with_terms(t: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` with the payment terms of their contract, in days; without a contract or a number the usual terms."""
+    terms = t.contracts.select(F.col("contract_id").alias("k_id"), parse_terms_days("payment_terms").alias("days"))
+    return rows.join(terms, F.col("contract_id") == F.col("k_id"), "left").withColumn(
+        "terms_days", F.coalesce("days", F.lit(DEFAULT.default_terms_days)))
+
+
 def contract_terms_asof(t: Tables) -> DataFrame:
     """Payment terms in days for each sent invoice from the client's contract valid on the sending date."""
     inv = t.invoices.filter((F.col("status") == "Sent") & F.col("sent_date").isNotNull()).select(
         "invoice_id", "client_id", "sent_date")
-    valid = t.contracts.filter(
-        F.coalesce(F.col("is_deleted"), F.lit(0)) == 0).filter(F.coalesce(F.col("invalid"), F.lit(0)) != 1)
-    won = interval_asof(inv, valid, fact_id="invoice_id", key="client_id", point="sent_date",
+    won = interval_asof(inv, valid_contracts(t), key="client_id", point="sent_date",
                         start="start_date", end="expire_date", interval_id="contract_id", rank=["start_date"])
-    terms = t.contracts.select(F.col("contract_id").alias("k_id"), "payment_terms")
-    out = won.join(terms, F.col("contract_id") == F.col("k_id"), "left").withColumn(
-        "terms_days", F.coalesce(parse_terms_days("payment_terms"), F.lit(DEFAULT.default_terms_days)))
-    return conform(out, "invoice_id bigint, client_id bigint, sent_date date, contract_id bigint, terms_days int")
+    return conform(with_terms(t, won), "invoice_id bigint, client_id bigint, sent_date date, contract_id bigint, terms_days int")
+
+
+def client_terms_timeline(t: Tables) -> DataFrame:
+    """Which contract and payment terms hold for a client, span by span without overlaps."""
+    spans = timeline(valid_contracts(t).where("start_date IS NOT NULL"), key="client_id", start="start_date", end="expire_date",
+                     interval_id="contract_id", rank=["start_date"])
+    return conform(with_terms(t, spans), "client_id bigint, from_date date, to_date date, contract_id bigint, terms_days int")
+
+
+def client_terms_timeline_job(spark, path: str) -> DataFrame:
+    """Write the timeline of the contracts in ``path`` under the shared folder and return it."""
+    folders = write_together(spark, store_dir(spark, "terms", path), uuid.uuid4().hex, {"timeline": lambda: client_terms_timeline(Tables.at(spark, path))})
+    return spark.read.parquet(folders["timeline"])
 
 
 def parse_terms_days(c: str) -> F.Column:

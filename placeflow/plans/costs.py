@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, in_range, is_active_status, lit_date, month_label, pct, strip
@@ -76,21 +76,30 @@ def cost_ledger_batch(t: Tables) -> DataFrame:
     return conform(cost_ledger(t), LEDGER_COLUMNS)
 
 
-def monthly_real_summary(t: Tables, ledger: DataFrame | None = None) -> DataFrame:
-    """Per month: cash received against ledger cost by type, with and without deferred bonuses."""
-    lines = ledger if ledger is not None else cost_ledger(t)
-    deferred = (F.coalesce(F.col("category"), F.lit("")).contains("递延")
-                | F.coalesce(F.col("description"), F.lit("")).contains("递延")
-                | F.lower(F.coalesce(F.col("category"), F.lit(""))).contains("deferred")
-                | F.lower(F.coalesce(F.col("description"), F.lit(""))).contains("deferred"))
-    zero = F.lit(0).cast("decimal(18,2)")
-    costs = lines.filter(F.col("booked_on").isNotNull()).groupBy(month_label("booked_on").alias("month")).agg(
-        F.sum(F.when(F.col("cost_type") == "salary", F.col("amount")).otherwise(zero)).alias("salary_cost"),
-        F.sum(F.when(F.col("cost_type") == "reimbursement", F.col("amount")).otherwise(zero)).alias(
-            "reimbursement_cost"),
-        F.sum(F.when(F.col("cost_type") == "fixed", F.col("amount")).otherwise(zero)).alias("fixed_cost"),
-        F.sum(F.when(deferred, F.col("amount")).otherwise(zero)).alias("deferred_bonus"),
-    )
+def is_deferred() -> Column:
+    """Whether a cost line's category or description speaks of a deferred bonus."""
+    texts = [F.lower(F.coalesce(F.col(c), F.lit(""))) for c in ("category", "description")]
+    return texts[0].rlike("递延|deferred") | texts[1].rlike("递延|deferred")
+
+
+def costs_by_month(amounts: DataFrame) -> DataFrame:
+    """Per month: cost by type and deferred bonuses, from ``amounts`` (month, cost_type, deferred, amount)."""
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("amount")).otherwise(0))
+
+    kinds = {f"{kind}_cost": total(F.col("cost_type") == kind) for kind in ("salary", "reimbursement", "fixed")}
+    return amounts.where("month IS NOT NULL").groupBy("month").agg(
+        *[c.alias(name) for name, c in kinds.items()], total(F.col("deferred")).alias("deferred_bonus"))
+
+
+def monthly_real_summary(t: Tables, ledger: DataFrame | None = None, costs: DataFrame | None = None) -> DataFrame:
+    """Per month: cash received against ledger cost by type, with and without deferred bonuses.
+
+    ``costs`` replaces the ledger where monthly costs are kept up to date (see ``streaming.restatements``).
+    """
+    if costs is None:
+        lines = ledger if ledger is not None else cost_ledger(t)
+        costs = costs_by_month(lines.select(month_label("booked_on").alias("month"), "cost_type", is_deferred().alias("deferred"), "amount"))
     cash = t.invoices.filter(F.col("payment_received_date").isNotNull()).groupBy(
         month_label("payment_received_date").alias("month")).agg(
         F.sum(F.coalesce(F.col("payment_received"), F.lit(0))).alias("cash_in"))

@@ -27,7 +27,7 @@ def test_ranks_hold_beyond_the_range_sample(spark):
 def test_interval_that_ends_before_it_starts_is_never_valid(spark):
     facts = spark.createDataFrame([(1, 7, dt.date(2026, 3, 5))], "f long, k long, d date")
     spans = spark.createDataFrame([(1, 7, dt.date(2026, 5, 1), dt.date(2026, 1, 1)), (2, 7, dt.date(2026, 1, 1), None)], "i long, k long, s date, e date")
-    got = interval_asof(facts, spans, fact_id="f", key="k", point="d", start="s", end="e", interval_id="i", rank=["s"])
+    got = interval_asof(facts, spans, key="k", point="d", start="s", end="e", interval_id="i", rank=["s"])
     assert [r["i"] for r in got.collect()] == [2]
 
 

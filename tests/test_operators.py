@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from placeflow.operators.asof import interval_asof
+from placeflow.operators.asof import interval_asof, timeline
 from placeflow.operators.ranking import global_rank
 from placeflow.operators.substrings import substrings
 from placeflow.operators.trees import walk_chart
@@ -38,7 +38,7 @@ def test_interval_asof_matches_brute_force(spark):
               None if rng.random() < 0.05 else base + dt.timedelta(days=rng.randint(-30, 800))) for fid in range(300)]
     f = spark.createDataFrame(facts, "fid long, k long, d date")
     iv = spark.createDataFrame(intervals, "iid long, k long, s date, e date")
-    got = {r["fid"]: r["iid"] for r in interval_asof(f, iv, fact_id="fid", key="k", point="d", start="s", end="e",
+    got = {r["fid"]: r["iid"] for r in interval_asof(f, iv, key="k", point="d", start="s", end="e",
                                                       interval_id="iid", rank=["s"]).collect()}
     for fid, k, d in facts:
         valid = [(s, iid) for iid, ik, s, e in intervals
@@ -46,6 +46,36 @@ def test_interval_asof_matches_brute_force(spark):
         assert got[fid] == (max(valid)[1] if valid else None), fid
 
 
+def test_timeline_gives_every_day_its_best_interval(spark):
+    rng = random.Random(9)
+    base = dt.date(2024, 1, 1)
+    intervals = [(9, 1, None, base), (10, 1, base, base - dt.timedelta(days=3)), (11, None, base, None)]
+    for iid in range(20, 110):
+        start = base + dt.timedelta(days=rng.randint(0, 300))
+        intervals.append((iid, rng.choice([1, 1, 2, 3]), start, None if rng.random() < 0.04 else start + dt.timedelta(days=rng.randint(0, 90))))
+    got = timeline(spark.createDataFrame(intervals, "iid long, k long, s date, e date"), key="k", start="s", end="e", interval_id="iid", rank=["s"]).collect()
+    held = {}
+    for r in got:
+        for n in range((min(r.to_date or dt.date.max, base + dt.timedelta(days=500)) - r.from_date).days + 1):
+            assert held.setdefault((r.k, r.from_date + dt.timedelta(days=n)), r.iid) is r.iid
+    for k in (1, 2, 3):
+        for n in range(-3, 500):
+            day = base + dt.timedelta(days=n)
+            valid = [(s, iid) for iid, ik, s, e in intervals if ik == k and s is not None and s <= day and (e is None or e >= day)]
+            assert held.get((k, day)) == (max(valid)[1] if valid else None), (k, day)
+    ordered = sorted(map(tuple, got), key=lambda r: (r[0], r[1]))
+    assert all(a[0] != b[0] or a[3] != b[3] or a[2] + dt.timedelta(days=1) < b[1] for a, b in zip(ordered, ordered[1:], strict=False))
+
+
+def test_one_key_with_very_many_intervals_is_looked_up_by_few_rows(spark):
+    spans = spark.range(10_000).selectExpr("id AS i", "1L AS k", "date_add(DATE'2020-01-01', CAST(id % 700 AS INT)) AS s", "CAST(NULL AS date) AS e")
+    facts = spark.range(2_000).selectExpr("id AS f", "1L AS k", "date_add(DATE'2020-06-01', CAST(id % 400 AS INT)) AS d")
+    got = interval_asof(facts, spans, key="k", point="d", start="s", end="e", interval_id="i", rank=["s"])
+    for r in got.where("f < 3").collect():
+        assert r.i == max(i for i in range(10_000) if i % 700 == 152 + r.f)
+    assert got.where("i IS NOT NULL").count() == 2_000
+
+
 def test_global_rank_is_a_total_order(spark):
     rng = random.Random(3)
     rows = [(i, float(rng.randint(0, 20))) for i in range(500)]
