@@ -22,10 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
-from placeflow.llm.similar_texts import COORDINATES, SIMILARITY, _minima, classes, hashed, shingle_sets
+from placeflow.llm.similar_texts import COORDINATES, RECALL, SIMILARITY, _minima, classes, hashed, records_of
 
-#: Bands of four minima: 1 - (1 - 0.8**4)**32 finds all but one pair in ten million at similarity 0.8.
-BANDS, BAND = 32, 4
 SLICE_BYTES = 1_000_000
 _U = np.uint64
 
@@ -66,22 +64,18 @@ def compare(rows: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
     return rows.select(*kept, *columns).mapInArrow(run, ", ".join(fields))
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = tb.utf8(batch["text"])
-        for a, b in tb.slices(offsets, SLICE_BYTES):
-            values, starts = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            minima = _minima(values, starts)
-            sums = [np.concatenate([[_U(0)], np.cumsum(x)]) for x in (tb.mix(values), tb.mix(values + _U(11)))]
-            keys = [(x[starts[1:]] - x[starts[:-1]]).view(np.int64) for x in sums]
-            bands = np.zeros((b - a, BANDS), _U)
-            for k in range(BAND):
-                bands = tb.mix(bands * _U(3) + minima[:, k * BANDS:(k + 1) * BANDS] + np.arange(BANDS, dtype=_U))
-            sketch = (tb.mix(minima) & _U(255)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(a, b - a), batch["row_key"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
-                 pa.array([x.tobytes() for x in sketch], pa.binary())], ["doc_id", "row_key", "first_key", "second_key", "size", "bands", "sketch"])
+def band_size(similarity: float) -> int:
+    """Minima in a band: as many as still bring a share RECALL of the pairs at ``similarity`` together. At 0.8 four miss one pair in ten million."""
+    return next((k for k in (4, 2) if (1 - similarity**k) ** (COORDINATES // k) <= 1 - RECALL), 1)
+
+
+def _bands(minima: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each band of ``size`` minima."""
+    count = COORDINATES // size
+    bands = np.zeros((len(minima), count), _U)
+    for k in range(size):
+        bands = tb.mix(bands * _U(3) + minima[:, k * count:(k + 1) * count] + np.arange(count, dtype=_U))
+    return bands
 
 
 def _shared_bands(records: DataFrame) -> DataFrame:
@@ -91,5 +85,6 @@ def _shared_bands(records: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id and links of every document, as the similarity join gives them, with candidates from shared bands."""
-    found = hashed(docs, _records, "doc_id long, row_key long, first_key long, second_key long, size int, bands array<long>, sketch binary")
+    size = band_size(similarity)
+    found = hashed(docs, lambda batches: records_of(batches, "bands", lambda minima: _bands(minima, size)), "doc_id long, row_key binary, first_key long, second_key long, size int, bands array<long>, sketch binary")
     return classes(docs, found, _shared_bands, similarity).select("doc_id", "class_id", "links")

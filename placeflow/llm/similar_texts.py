@@ -4,18 +4,20 @@ Two documents are linked if the Jaccard similarity of their sets of five-word
 shingles is 0.8 or more. The join follows chosen paths:
 
 1. Documents with equal sets are one record from here on.
-2. In each of ``RUNS`` or more repeated runs, every record follows a path: a node of the
+2. In each of several repeated runs, every record follows a path: a node of the
    path samples one coordinate of the record's minima, and the shared token found
    there names the next node. Similar records share tokens, so they tend to stay
-   together, while others part. Splitting stops as soon as a bucket is small.
+   together, while others part. Splitting stops as soon as a bucket is small. The first
+   split uses the whole token, later ones the byte of it that the record's sketch keeps.
 3. Small buckets are compared record by record, with short sketches. Buckets that
-   never become small (very many similar texts) are compared in pairs of blocks.
+   never become small (very many similar texts) are compared in pairs of blocks. Of buckets with the
+   same members one is compared.
 4. Records joined by sketches form families. Within a family every pair is
    compared exactly, again in pairs of blocks, and linked records form classes.
 
-A pair of similarity 0.8 stays together over three splits in half of the runs, so
-twelve runs miss fewer than one such pair in a thousand. Records whose buckets took
-more splits go through further runs, as many as ``RECALL`` asks for at that depth.
+A pair of similarity 0.8 stays together over four splits in two of five runs, so fourteen
+runs miss fewer than one such pair in a thousand. Other similarities have numbers of runs and
+splits and sketch limits of their own, by the same rules.
 No pairs are written out: each task returns, per record, its number of links and one
 link into its group.
 
@@ -40,22 +42,24 @@ from placeflow.llm.components import components
 from placeflow.llm.tables import cut, group_starts, read, whole_groups
 
 SIMILARITY = 0.8
-RUNS = 12
-DEPTH = 6
-#: Share of the pairs of similarity SIMILARITY that come together in some run.
+#: Splits after which even the commonest token's bucket is small, or holds copies that no split parts.
+DEPTH = 4
+#: Share of the pairs at the wanted similarity that come together in some run.
 RECALL = 0.999
 COORDINATES = 128
 #: Records compared with one another in one task; larger buckets are split further or compared in pairs of blocks.
 BLOCK = 256
-#: Sketches agree in this share of coordinates before a pair is compared exactly: four standard errors under 0.8.
-SKETCH = 0.66
+#: More runs than these are never made; where a similarity would need them, paths are shorter.
+MOST_RUNS = 64
+#: So many rows (of some 50 bytes) are sent to every task rather than moving all texts to them.
+FEW = 200_000
 SLICE_BYTES = 1_000_000
 
 _U = np.uint64
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64) * _U(2) + _U(1)
 _TERMS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64)
-_RECORD = "doc_id long, row_key long, first_key long, second_key long, size int, paths array<long>, sketch binary"
+_RECORD = "doc_id long, row_key binary, first_key long, second_key long, size int, starts array<long>, sketch binary"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,28 +83,31 @@ def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def runs_for(splits: int) -> int:
+def runs_for(splits: int, similarity: float = SIMILARITY) -> int:
     """Runs after which a share RECALL of the pairs has stayed together over ``splits`` splits at least once."""
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**splits))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - min(similarity, 0.999) ** splits))
 
 
-MOST_RUNS = max(RUNS, runs_for(DEPTH))
+def depth_for(similarity: float) -> int:
+    """The most splits for which MOST_RUNS runs are enough."""
+    return max([1, *(d for d in range(1, DEPTH + 1) if runs_for(d, similarity) <= MOST_RUNS)])
 
 
-def _paths(minima: np.ndarray) -> np.ndarray:
-    """Nodes of every run's path, [record, run, depth]."""
-    n = len(minima)
-    out = np.zeros((n, MOST_RUNS, DEPTH), np.uint64)
-    for run in range(MOST_RUNS):
-        node = np.full(n, tb.mix(np.array([run + 1], np.uint64))[0])
-        for depth in range(DEPTH):
-            chosen = (tb.mix(node + _U(1)) % _U(COORDINATES)).astype(np.int64)
-            node = tb.mix(node * _U(3) + tb.mix(minima[np.arange(n), chosen]) + _U(depth))
-            out[:, run, depth] = node
+def sketch_limit(similarity: float) -> float:
+    """Share of coordinates in which sketches must agree before a pair is compared exactly: four standard errors below the similarity."""
+    return max(0.02, similarity - 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES))
+
+
+def _starts(minima: np.ndarray, runs: int) -> np.ndarray:
+    """Node of every run after its first split, [record, run]; each run samples a coordinate of its own, as long as there are some."""
+    out = np.empty((len(minima), runs), np.uint64)
+    for run in range(runs):
+        out[:, run] = tb.mix(tb.mix(minima[:, run % COORDINATES]) + _U(run))
     return out
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def records_of(batches: Iterator[pa.RecordBatch], name: str, keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Keys of each text's set, its sketch, and under ``name`` what ``keys_of`` makes of its minima."""
     for batch in batches:
         data, offsets = tb.utf8(batch["text"])
         for a, b in tb.slices(offsets, SLICE_BYTES):
@@ -108,13 +115,13 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minima = _minima(values, starts)
             sums = [np.concatenate([[_U(0)], np.cumsum(x)]) for x in (tb.mix(values), tb.mix(values + _U(11)))]
             keys = [(x[starts[1:]] - x[starts[:-1]]).view(np.int64) for x in sums]
-            paths = _paths(minima).reshape(b - a, -1).view(np.int64)
+            own = keys_of(minima)
             sketch = (tb.mix(minima) & _U(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(a, b - a), batch["row_key"].slice(a, b - a), *map(pa.array, keys), pa.array(np.diff(starts).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * MOST_RUNS * DEPTH), pa.array(paths.ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * own.shape[1]), pa.array(own.view(np.int64).ravel())),
                  pa.array([x.tobytes() for x in sketch], pa.binary())],
-                ["doc_id", "row_key", "first_key", "second_key", "size", "paths", "sketch"])
+                ["doc_id", "row_key", "first_key", "second_key", "size", name, "sketch"])
 
 
 def in_blocks(members: DataFrame, key: str, count: str) -> DataFrame:
@@ -147,7 +154,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
     """Links (u, v) that join the records of a bucket whose sketches agree."""
     for table in whole_groups(batches, ["node", "i", "j"], 4096):
         sketch = np.frombuffer(tb.utf8(table["sketch"])[0], np.uint8).reshape(-1, COORDINATES)
@@ -159,7 +166,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in tb.slices(np.concatenate([[0], np.cumsum(left)]), 100_000):
             x = np.repeat(position[a:b], left[a:b])
             y = tb.ragged(position[a:b] + 1, left[a:b])
-            near = (sketch[x] == sketch[y]).mean(axis=1, dtype=np.float32) >= SKETCH
+            near = (sketch[x] == sketch[y]).mean(axis=1, dtype=np.float32) >= limit
             links.append((x[near], y[near]))
         root = _roots(len(ids), *(np.concatenate(x) for x in zip(*links, strict=True))) if links else position
         joined = root != position
@@ -220,35 +227,41 @@ def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "family", "members", "copies", "shingles"])
 
 
-def path_buckets(records: DataFrame) -> DataFrame:
+def path_buckets(records: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, id, n): the bucket in which each record's path ends, in every run, with the bucket's size."""
-    ended, first, last = None, 0, RUNS
-    while first < last:
-        nodes = F.array(*[F.col("paths")[run * DEPTH] for run in range(first, last)])
-        members = records.select("id", F.posexplode(nodes).alias("run", "node")).withColumn("run", F.col("run") + first)
-        deep, splits = None, 0
-        for depth in range(DEPTH):
-            if depth:
-                members = members.join(records.select("id", "paths"), "id").select("id", "run", F.expr(f"paths[run * {DEPTH} + {depth}]").alias("node"))
-            counts = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-            members = cut(members.join(counts, "node"))
-            splits = depth + 1
-            small = members if depth == DEPTH - 1 else members.where(F.col("n") <= BLOCK)
-            ended = small if ended is None else ended.union(small)
-            members = members.where(F.col("n") > BLOCK).drop("n")
-            if depth == DEPTH - 1 or members.limit(1).count() == 0:
-                break
-            if deep is None and runs_for(splits + 1) > last:
-                deep = members.select("id").distinct()
-        first = last
-        if deep is not None:  # only these took more splits than the runs so far make up for
-            records, last = records.join(deep, "id", "left_semi"), runs_for(splits)
-    return ended.select("node", "id", "n")
+    token = "substring(sketch, CAST(pmod(xxhash64(node), {}) AS INT) + 1, 1)".format(COORDINATES)
+    depth, ended = depth_for(similarity), None
+    members = records.select("id", F.explode("starts").alias("node"))
+    for splits in range(1, depth + 1):
+        counts = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        members = cut(members.join(counts, "node"))
+        small = members if splits == depth else members.where(F.col("n") <= BLOCK)
+        ended = small if ended is None else ended.union(small)
+        members = members.where(F.col("n") > BLOCK)
+        if splits == depth or members.limit(1).count() == 0:
+            return ended.select("node", "id", "n")
+        members = members.join(records.select("id", "sketch"), "id").select("id", F.expr(f"xxhash64(node, {token})").alias("node"))
+
+
+def different(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (node, id, n) without those whose members are the same as another's."""
+    members = buckets.groupBy("node").agg(F.first("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"))
+    return buckets.join(members.groupBy("n", "a", "b").agg(F.min("node").alias("node")).select("node"), "node")
 
 
 def row_key() -> F.Column:
-    """Equal for repeated rows only."""
-    return F.xxhash64("doc_id", "text")
+    """128 bits, equal for repeated rows only."""
+    parts = [F.when(F.col(c).isNull(), "n").otherwise(F.concat(F.lit("="), F.col(c).cast("string"))) for c in ("doc_id", "text")]
+    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
+
+
+def with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (row_key and others) with their text from ``docs``; a repeated row is read once.
+
+    Few rows are sent to where the texts are; for many, both sides are shuffled.
+    """
+    rows = F.broadcast(rows) if rows.count() <= FEW else rows
+    return docs.select(row_key().alias("row_key"), "text").join(rows, "row_key").dropDuplicates(["row_key"])
 
 
 def hashed(docs: DataFrame, records: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -267,13 +280,13 @@ def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], Da
     equal = cut(found.groupBy(keys).agg(
         F.min("row").alias("id"), F.min_by("row_key", "row").alias("row_key"), F.min("doc_id").alias("least"), F.count("*").alias("copies")))
     records = found.join(equal.where("size > 0").select("id"), F.col("row") == F.col("id")).drop("doc_id", "row_key", "row", *keys)
-    blocks = in_blocks(buckets(records).join(records.select("id", "sketch"), "id"), "node", "n")
-    candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(_alike, "u long, v long").distinct()
+    blocks = in_blocks(different(buckets(records)).join(records.select("id", "sketch"), "id"), "node", "n")
+    limit = sketch_limit(similarity)
+    candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(lambda batches: _alike(batches, limit), "u long, v long").distinct()
     families = cut(components(candidates).select(F.col("node").alias("id"), F.col("root").alias("family")))
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
     families = families.join(sizes, "family").join(equal.select("id", "row_key", "copies"), "id")
-    texts = docs.select(row_key().alias("row_key"), "text").join(families, "row_key").dropDuplicates(["row_key"])  # a repeated row is read once
-    sets = texts.mapInArrow(_set_bytes, "id long, family long, members long, copies long, shingles binary")
+    sets = with_texts(docs, families).mapInArrow(_set_bytes, "id long, family long, members long, copies long, shingles binary")
     linked = cut(in_blocks(sets, "family", "members").select("family", "i", "j", "id", "own", "copies", "shingles").mapInArrow(
         _linked(similarity), "id long, links long, root long"))
     roots = cut(components(linked.select(F.col("id").alias("u"), F.col("root").alias("v"))))
@@ -286,7 +299,9 @@ def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], Da
 
 
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
-    return classes(docs, hashed(docs, _records, _RECORD), path_buckets, similarity)
+    runs = runs_for(depth_for(similarity), similarity)
+    found = hashed(docs, lambda batches: records_of(batches, "starts", lambda minima: _starts(minima, runs)), _RECORD)
+    return classes(docs, found, lambda records: path_buckets(records, similarity), similarity)
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -298,7 +313,7 @@ def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row of each class of similar texts, with all its columns: the one with the smallest doc_id; null ids come last."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = _classes(docs, similarity).groupBy("class").agg(F.min(order).alias("first")).select("first.row_key")
-    return docs.withColumn("row_key", row_key()).join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    return docs.select(row_key().alias("row_key"), F.struct("*").alias("row")).join(first, "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def similar_texts_job(spark: SparkSession, path: str) -> DataFrame:

@@ -82,13 +82,32 @@ def test_one_row_of_each_class(spark):
     assert sorted(map(tuple, st.one_of_each(docs).collect()), key=str) == sorted([rows[i] for i in first] + [rows[-1]], key=str)
 
 
-def test_records_that_split_often_go_through_more_runs(spark, monkeypatch):
+def test_runs_make_up_for_the_splits(spark, monkeypatch):
+    for similarity in (0.3, 0.5, 0.8, 0.95):
+        depth = st.depth_for(similarity)
+        assert (1 - similarity**depth) ** st.runs_for(depth, similarity) <= 0.001
     monkeypatch.setattr(st, "BLOCK", 4)
-    size = st.MOST_RUNS * st.DEPTH
-    rows = [(i, list(range(size))) for i in range(6)] + [(i, list(range(size, 2 * size))) for i in (6, 7)]
-    found = st.path_buckets(spark.createDataFrame(rows, "id long, paths array<long>")).groupBy("id").count().collect()
-    assert all((1 - st.SIMILARITY**st.DEPTH) ** r["count"] <= 0.001 for r in found if r.id < 6)
-    assert {r.id: r["count"] for r in found} == {i: st.MOST_RUNS if i < 6 else st.RUNS for i in range(8)}
+    runs = st.runs_for(st.DEPTH)
+    rows = [(i, list(range(runs)), bytes(128)) for i in range(6)] + [(i, list(range(runs, 2 * runs)), bytes(128)) for i in (6, 7)]
+    found = st.path_buckets(spark.createDataFrame(rows, "id long, starts array<long>, sketch binary")).groupBy("id").count().collect()
+    assert {r.id: r["count"] for r in found} == {i: runs for i in range(8)}
+
+
+@pytest.mark.parametrize("find", [st.similar_texts, near_copies])
+@pytest.mark.parametrize("similarity", [0.5, 0.95])
+def test_other_similarities(spark, find, similarity):
+    rng = random.Random(8)
+    texts = corpus(7)
+    for _ in range(10):  # pairs that share about half of their shingles
+        base = [f"w{rng.randint(0, 3000)}" for _ in range(150)]
+        texts += [" ".join(base), " ".join(base[:110] + [f"x{rng.randint(0, 3000)}" for _ in range(20)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.class_id, r.links) for r in find(docs, similarity).collect()} == brute_force(texts, similarity)
+
+
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    rows = [(n, i, 2) for n, ids in enumerate([(1, 2), (2, 1), (1, 3), (1, 2)]) for i in ids]
+    assert sorted(map(tuple, st.different(spark.createDataFrame(rows, "node long, id long, n long")).collect())) == [(0, 1, 2), (0, 2, 2), (2, 1, 2), (2, 3, 2)]
 
 
 def test_no_documents(spark):
