@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm import language, packing, repeated_bytes, similar_texts, toxicity
@@ -17,17 +17,31 @@ from placeflow.llm.tables import read
 from placeflow.session import shared_dir
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text and, in one column, everything else, so that no column of ``docs`` meets a stage's own."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _together(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The ``columns`` of documents taken apart, some of them ``changed``."""
+    return rows.select(*[changed.get(c, F.col(c if c == "text" else f"document.`{c}`")).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drop documents without a letter; the others get the language that the network reads in them."""
-    found = language.identify(docs, language.fit(docs), docs.columns)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without a letter; the others get the language that the network reads in them.
+
+    Where no document names its language there is nothing to learn from, and all keep theirs.
+    """
+    model = language.fit(docs)
+    found = language.identify(_apart(docs.where(F.col("text").rlike(r"\p{L}"))), model, ["text", "document"])
+    return _together(found, docs.columns, **({} if model is None else {"lang": F.col("lang_pred")}))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that the toxicity network scores 0.5 or more."""
     labels = read(spark, path, "labels").select("doc_id", "toxic").distinct()
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model, docs.columns).where("score < 0.5").select(docs.columns)
+    return _together(toxicity.score(_apart(docs), model, ["text", "document"]).where("score < 0.5"), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -52,6 +66,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame
     return packing.pack(packing.pieces(docs, vocabulary_path(LOWER_CASE_WORDS)))
 
 
+ROW_GROUP_BYTES = 16 << 20
+
 STAGES = [
     ("language", keep_known_languages),
     ("toxicity", drop_toxic),
@@ -66,6 +82,7 @@ def run(spark: SparkSession, path: str) -> DataFrame:
     docs = read(spark, path, "documents")
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, path).write.parquet(f"{folder}/{name}")
+        # Texts are long: a row group is held in memory until it is full.
+        stage(spark, docs, path).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
