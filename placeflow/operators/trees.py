@@ -2,13 +2,15 @@
 
 Spark has no recursive struct type, so a chart's JSON text is walked in an
 Arrow-batched pandas UDF: one call parses a batch of charts and returns, per
-chart, its shape and its non-blank nodes in pre-order. Exploding the node
+chart, its shape and its non-blank nodes in pre-order. Charts nested deeper than
+Python's own parser goes are read by ``parse_deep``. Exploding the node
 array, classifying nodes and every aggregate afterwards run in the JVM.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -33,19 +35,63 @@ CHART_TYPE = StructType([
 ])
 
 
+_TOKEN = re.compile(r'[ \t\n\r]*([\[\]{},:]|"(?:[^"\\]|\\.)*"|[^\s\[\]{},:"]+)', re.S)
+
+
 def _text(node: dict, key: str) -> str:
     v = node.get(key)
     return v.strip() if isinstance(v, str) else ""
 
 
+def parse_deep(text: str) -> object:
+    """JSON nested to any depth, held on a list instead of the call stack; ValueError if it is none."""
+    whole: list = []
+    open_: list[tuple[list | dict, str | None]] = []  # what is being filled, and the key that its next value takes
+    into: list | dict = whole
+    key, wanted, at = None, "value", 0
+    while match := _TOKEN.match(text, at):
+        token, at = match[1], match.end()
+        if wanted in ("value", "value or ]", "key", "key or }") and token not in tuple(",:]}"):
+            if wanted.startswith("key"):
+                if token[0] != '"':
+                    raise ValueError("no JSON")
+                key, wanted = json.loads(token), ":"
+                continue
+            value = {"{": {}, "[": []}[token] if token in ("{", "[") else json.loads(token)
+            if isinstance(into, dict):
+                into[key] = value
+            else:
+                into.append(value)
+            if token in ("{", "["):
+                open_.append((into, key))
+                into, wanted = value, "key or }" if token == "{" else "value or ]"
+            else:
+                wanted = ", or end"
+        elif token == ":" and wanted == ":":
+            wanted = "value"
+        elif token == "," and wanted == ", or end" and open_:
+            wanted = "key" if isinstance(into, dict) else "value"
+        elif open_ and token == ("}" if isinstance(into, dict) else "]") and wanted in (", or end", "key or }", "value or ]"):
+            into, key = open_.pop()
+            wanted = ", or end"
+        else:
+            raise ValueError("no JSON")
+    if at == 0 or text[at:].strip(" \t\n\r") or open_ or wanted != ", or end":
+        raise ValueError("no JSON")
+    return whole[0]
+
+
 def walk_chart(content) -> dict:
-    """Shape and pre-order non-blank nodes of one chart; ``parsed`` is False for bad JSON and for nesting beyond what Python's parser takes. JSON without roots is a chart of no nodes."""
+    """Shape and pre-order non-blank nodes of one chart; ``parsed`` is False for bad JSON. JSON without roots is a chart of no nodes."""
     empty = {"parsed": False, "node_count": 0, "max_depth": 0, "root_count": 0, "first_roots": [], "nodes": []}
     if not isinstance(content, str):
         return empty
     try:
-        data = json.loads(content)
-    except (ValueError, RecursionError):
+        try:
+            data = json.loads(content)
+        except RecursionError:
+            data = parse_deep(content)
+    except ValueError:
         return empty
     roots = data.get("roots") if isinstance(data, dict) else None
     roots = [r for r in roots if isinstance(r, dict)] if isinstance(roots, list) else []

@@ -19,6 +19,7 @@ from placeflow.plans.contribution import historical_payment_cycle, payment_cycle
 from placeflow.plans.costs import monthly_cost, monthly_cost_estimate
 from placeflow.plans.deals import deal_ledger
 from placeflow.plans.forecasts import forecast_values
+from placeflow.operators.containment import contained
 from placeflow.settings import DEFAULT
 from placeflow.sources.tables import Tables, job
 
@@ -232,12 +233,10 @@ def payment_cycle_scenarios(t: Tables, as_of: dt.date = DEFAULT.as_of,
     """What-if: unpaid offers of clients matching each keyword and a caution when terms lengthen a lot.
 
     Keywords are the distinct trimmed company names. Matching is containment,
-    ignoring case; it runs on distinct client names, each exploded into its
-    substrings and equi-joined with the keywords, so no keyword is compared
+    ignoring case; it runs on distinct client names, so no keyword is compared
     with every deal.
     """
     from placeflow.functions.columns import strip
-    from placeflow.operators.substrings import substrings
     comp = t.companies
     keywords = comp.select(strip("name").alias("keyword")).filter(
         F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct().withColumn("kw", F.lower("keyword"))
@@ -246,8 +245,7 @@ def payment_cycle_scenarios(t: Tables, as_of: dt.date = DEFAULT.as_of,
     names = comp.select(F.col("client_id").alias("c_id"), F.lower("name").alias("lname"))
     per_name = per_client.join(names, F.col("client_id") == F.col("c_id")).groupBy("lname").agg(
         F.sum("n").alias("n"), F.sum("v").alias("v"))
-    parts = per_name.select("lname", "n", "v", F.explode(substrings(F.col("lname"), 1)).alias("part"))
-    hits = keywords.join(parts, F.col("kw") == F.col("part")).groupBy("keyword").agg(
+    hits = keywords.join(contained(per_name, "lname", keywords, "kw"), "kw").join(per_name, "lname").groupBy("keyword").agg(
         F.sum("n").alias("offers"), F.sum("v").alias("value"))
     days = t.spark.createDataFrame([(n,) for n in new_days], "new_days int").withColumn(
         "cycle_days", F.lit(payment_cycle(t, as_of)["cycle_days"]))

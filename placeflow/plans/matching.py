@@ -31,13 +31,25 @@ UNIT = ["organization_id", "text"]
 
 
 def name_keys(nodes: DataFrame) -> DataFrame:
-    """``(organization_id, text, key_type, key)``: distinct name keys of person texts (English lower-cased)."""
-    def runs(key_type: str, text: Column, pattern: str) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                           lambda run: F.struct(F.lit(key_type).alias("key_type"), run.alias("key")))
+    """``(organization_id, text, key_type, key)``: distinct name keys of person texts (English lower-cased).
+
+    Titles and the like may stand beside a Latin name, so every two or more neighbouring words are a key.
+    Person texts are short, so these are few.
+    """
+    def found(text: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def keyed(key_type: str, keys: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(key_type).alias("key_type"), key.alias("key")))
+
+    def neighbours(run: Column) -> Column:
+        words = F.split(run, " ")
+        several = F.flatten(F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda first: F.transform(
+            F.sequence(F.lit(2), F.size(words) - first + 1), lambda count: F.array_join(F.slice(words, first, count), " "))))
+        return F.when(F.size(words) > 1, several).otherwise(F.array(run))
 
     text = F.regexp_replace("text", r"\s+", " ")
-    keys = F.concat(runs("en", F.lower(text), LATIN_RUN), runs("cn", text, CHINESE_RUN))
+    keys = F.concat(keyed("en", F.flatten(F.transform(found(F.lower(text), LATIN_RUN), neighbours))), keyed("cn", found(text, CHINESE_RUN)))
     return nodes.select(*UNIT, F.explode(F.array_distinct(keys)).alias("k")).select(*UNIT, "k.*").filter(
         F.length("key") >= 2).distinct()
 

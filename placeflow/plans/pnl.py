@@ -58,6 +58,12 @@ def _payroll_months(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
         F.count_distinct(month_label("booked_on")).alias("payroll_months"))
 
 
+def _open_splits(t: Tables, start: dt.date) -> DataFrame:
+    """Invoice credit that is still to be collected."""
+    status = F.col("invoice_status")
+    return open_assignments(t, start, DEFAULT.recent).filter(status.isNull() | ~status.isin(*PENDING_EXCLUDED_STATUS))
+
+
 def _forecast_due(t: Tables, as_of: dt.date) -> DataFrame:
     """Weighted forecasts with their expected payment date (close date + offer-to-payment offset)."""
     offset = payment_cycle(t, as_of)["expected_offset_days"]
@@ -91,9 +97,7 @@ def _consultant_pnl(t: Tables, as_of: dt.date, forecast_days: int, excluded_word
         is_active_status().alias("is_active"), display_name().alias("consultant"))
     coll = collection_by_consultant(t, start).select(F.col("user_id").alias("c_user_id"),
                                                      F.col("total_received").alias("collected"))
-    oa = open_assignments(t, start, DEFAULT.recent).groupBy(F.col("user_id").alias("o_user_id")).agg(
-        F.sum(F.when(~F.col("invoice_status").isin(*PENDING_EXCLUDED_STATUS) | F.col("invoice_status").isNull(),
-                     F.col("assigned_amount"))).alias("assigned_pending"))
+    oa = _open_splits(t, start).groupBy(F.col("user_id").alias("o_user_id")).agg(F.sum("assigned_amount").alias("assigned_pending"))
     unpaid = _unpaid_deals(t).groupBy(F.col("user_id").alias("u_user_id")).agg(
         F.sum("fee_amount").cast("double").alias("deal_pending"))
     fc = _forecast_due(t, as_of)
@@ -154,11 +158,11 @@ def consultant_pnl_details(t: Tables, as_of: dt.date = DEFAULT.as_of, forecast_d
                                             & in_range("payment_received_date", start, as_of))).select(
         F.col("split_user_id").alias("user_id"), F.lit("payment").alias("kind"), F.col("invoice_id").alias("ref_id"),
         "split_no", F.col("payment_received_date").alias("event_date"), F.col("split_revenue").alias("amount"))
-    oa = open_assignments(t, start, DEFAULT.recent)
+    oa = _open_splits(t, start)
     inv_dates = t.invoices.select(F.col("invoice_id").alias("i_id"), F.coalesce(
         "estimate_payment_date", F.date_add("sent_date", DEFAULT.default_terms_days),
         F.date_add(F.to_date("date_added"), 35)).alias("expected"))
-    pend = oa.filter(~F.col("invoice_status").isin(*PENDING_EXCLUDED_STATUS) | F.col("invoice_status").isNull()).join(
+    pend = oa.join(
         inv_dates, F.col("invoice_id") == F.col("i_id")).select(
         "user_id", F.lit("pending").alias("kind"), F.col("invoice_id").alias("ref_id"), "split_no",
         F.col("expected").alias("event_date"), F.col("assigned_amount").alias("amount"))

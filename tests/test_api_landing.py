@@ -60,6 +60,12 @@ def test_live_jobs_become_forecasts(spark):
                                         (2, "Unknown", 200.0, 10.0, 20.0, D(2026, 4, 1))]
 
 
+def test_true_is_no_number(spark):
+    jobs = [{"id": 1, "jobStatus": "Live", "annualSalary": "1000", "feeRate": True}, {"id": 2, "jobStatus": "Live", "annualSalary": True, "feeRate": 0.3}]
+    got = api_landing.live_job_forecasts(landed(spark, ("joborder", {"joborder": jobs}))).orderBy("job_id").collect()
+    assert [r.fee for r in got] == [200.0, 0.0]
+
+
 def test_stage_names(spark):
     stages = {"Offer": 70, " onboard ": 100, "Final": 50, "Interview": 25, "": 10, "other": 10}
     df = spark.createDataFrame([(s,) for s in stages], "s string").select("s", api_stage_rate("s").alias("rate"))

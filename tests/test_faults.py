@@ -35,7 +35,7 @@ def test_json_without_roots_is_a_chart_of_no_nodes():
     for content in ("[]", "null", "3", "{}"):
         assert walk_chart(content)["parsed"] and walk_chart(content)["node_count"] == 0
     assert not walk_chart("{")["parsed"]
-    assert not walk_chart("[" * 200_000 + "]" * 200_000)["parsed"]
+    assert walk_chart("[" * 200_000 + "]" * 200_000)["parsed"]
 
 
 def chart(i, added):

@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from placeflow.operators.asof import interval_asof, timeline
+from placeflow.operators.containment import contained
 from placeflow.operators.ranking import global_rank
 from placeflow.operators.substrings import substrings
 from placeflow.operators.trees import walk_chart
@@ -25,6 +26,15 @@ def test_substrings_match_python(spark):
         assert sorted(x for x in every if len(x) <= 2) == row["s2"]
 
 
+def test_containment_equals_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    word = lambda n: "".join(rng.choice("abc王") for _ in range(n))
+    texts = [word(rng.randint(0, 12)) for _ in range(60)] + [word(1000), None, ""]
+    keys = [word(rng.randint(0, 6)) for _ in range(60)] + [texts[-3][300:360], "zz", None]
+    got = contained(spark.createDataFrame([(t,) for t in texts], "t string"), "t", spark.createDataFrame([(k,) for k in keys], "k string"), "k").collect()
+    assert sorted(map(tuple, got)) == sorted({(t, k) for t in texts for k in keys if t is not None and k and k in t})
+
+
 def test_interval_asof_matches_brute_force(spark):
     rng = random.Random(7)
     base = dt.date(2024, 1, 1)
