@@ -15,11 +15,16 @@ The best tier wins, then the longest key, then the smallest user id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, display_name, is_active_status, strip
+from placeflow.operators.components import components
 from placeflow.operators.substrings import substrings
+from placeflow.session import store_dir
+from placeflow.sources.published import write_together
 from placeflow.sources.tables import Tables, job
 
 
@@ -85,4 +90,32 @@ def _name_resolution(t: Tables) -> DataFrame:
     return conform(out, "name string, user_id bigint, match_tier int, status_group string")
 
 
+def candidate_duplicates(t: Tables) -> DataFrame:
+    """Each candidate with the smallest id of all entries of the same person, and how many there are.
+
+    Entries that share a contact and a name are one person, also through others. Each such pair of values links its
+    entries to the first of them, so a value that very many share gives no more links than entries.
+    """
+    def plain(c: str) -> Column:
+        return F.nullif(F.lower(F.regexp_replace(c, r"(?U)\s+", "")), F.lit(""))
+
+    mobile = F.nullif(F.regexp_replace("mobile", r"\D", ""), F.lit(""))
+    contacts = F.array(F.concat(F.lit("m"), mobile), F.concat(F.lit("e"), plain("email")))
+    names = F.array(F.concat(F.lit("e"), plain("english_name")), F.concat(F.lit("c"), plain("chinese_name")))
+    shared = t.candidates.select("candidate_id", F.explode(F.array_compact(contacts)).alias("contact"), F.array_compact(names).alias("names")).select(
+        "candidate_id", "contact", F.explode("names").alias("name"))
+    first = shared.groupBy("contact", "name").agg(F.min("candidate_id").alias("v"), F.max("candidate_id").alias("last")).where("v < last").drop("last")
+    people = components(shared.join(first, ["contact", "name"]).select(F.col("candidate_id").alias("u"), "v").distinct())
+    out = t.candidates.select("candidate_id").distinct().join(people, F.col("candidate_id") == F.col("node"), "left").select(
+        "candidate_id", F.coalesce("root", "candidate_id").alias("person_id"))
+    sizes = out.groupBy("person_id").agg(F.count(F.lit(1)).alias("entries"))
+    return conform(out.join(sizes, "person_id"), "candidate_id bigint, person_id bigint, entries bigint")
+
+
+def candidate_duplicates_job(spark: SparkSession, path: str) -> DataFrame:
+    """Write the map from the candidates in ``path`` to persons under the shared folder and return it."""
+    folders = write_together(spark, store_dir(spark, "persons", path), uuid.uuid4().hex, {"persons": lambda: candidate_duplicates(Tables.at(spark, path))})
+    return spark.read.parquet(folders["persons"])
+
+
 consultant_name_resolution_job = job(consultant_name_resolution)
