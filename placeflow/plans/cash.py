@@ -165,8 +165,7 @@ def _cash_safety(t: Tables, as_of: dt.date, opening_balance: float) -> DataFrame
         F.coalesce(F.sum(F.when((due > 90) & (due <= 180), amount)), F.lit(0.0)).alias("receipts_91_180d"),
         F.coalesce(F.sum(F.when(unpaid & (due < 0), amount)), F.lit(0.0)).alias("estimated_overdue"),
         F.coalesce(F.sum(F.when((F.col("payment_date") >= year_start) & (F.col("payment_date") <= today),
-                                F.col("collected"))), F.lit(0)).cast("double").alias("deal_collected"),
-        F.first("monthly_cost").alias("monthly_cost"), F.first("cycle_days").alias("payment_cycle_days"))
+                                F.col("collected"))), F.lit(0)).cast("double").alias("deal_collected"))
     splits = invoice_splits(t.invoices.filter(
         (F.col("status") == "Received") & (F.col("payment_received_date") >= year_start)
         & (F.col("payment_received_date") <= today)).select("invoice_id", "splits")).agg(
@@ -177,7 +176,9 @@ def _cash_safety(t: Tables, as_of: dt.date, opening_balance: float) -> DataFrame
     fc = fv.agg(F.coalesce(F.sum(F.when((fdue >= 0) & (fdue <= 90), F.col("weighted"))), F.lit(0.0)).alias("forecast_90d"),
                 F.coalesce(F.sum(F.when((fdue >= 0) & (fdue <= 180), F.col("weighted"))), F.lit(0.0))
                 .alias("forecast_180d"))
-    j = rec.crossJoin(splits).crossJoin(od).crossJoin(fc)
+    # Cost and cycle are the firm's, whether it has deals or not.
+    firm = sc.select("monthly_cost", F.col("cycle_days").alias("payment_cycle_days"))
+    j = rec.crossJoin(splits).crossJoin(od).crossJoin(fc).crossJoin(firm)
     opening = F.lit(float(opening_balance))
     overdue = F.when(F.col("inv_overdue") > 0, F.col("inv_overdue")).otherwise(F.col("estimated_overdue"))
     b90 = opening + F.col("receipts_90d") + F.col("forecast_90d") - 3 * F.col("monthly_cost")
@@ -263,10 +264,11 @@ def collection_acceleration_scenarios(t: Tables, as_of: dt.date = DEFAULT.as_of,
 
     Overdue receivables are the unpaid balances of overdue invoices at
     ``as_of``. Collected within 90 days, the gain is added to the 90-day
-    balance only (the 180-day balance already counts all overdue cash).
+    balance only (the 180-day balance already counts all overdue cash). What
+    takes longer comes too late for either.
     """
     safety = cash_safety(t, as_of, opening_balance).select("balance_90d", "balance_180d", "overdue")
-    grid = t.spark.createDataFrame([(r, d) for r in (0.25, 0.5, 0.75, 1.0) for d in (30, 60, 90)],
+    grid = t.spark.createDataFrame([(r, d) for r in (0.25, 0.5, 0.75, 1.0) for d in (30, 60, 90, 120)],
                                    "rate double, days_ahead int")
     gain = F.col("overdue") * F.col("rate")
     out = grid.crossJoin(safety).select(
