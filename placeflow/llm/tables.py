@@ -17,8 +17,18 @@ def read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+#: Size of the batches in which whole rows with their texts go through Python.
+BATCH_BYTES = 4 << 20
+
+
 def rows_with_text(docs: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
-    """``kept`` (a struct of the columns ``keep``), the text unless it is among them, and ``more``."""
+    """``kept`` (a struct of the columns ``keep``), the text unless it is among them, and ``more``.
+
+    Where the text is kept, it lies in memory four times: on both ways, in the JVM and in
+    Python. The session's batches are then held to ``BATCH_BYTES``, from now on.
+    """
+    if "text" in keep:
+        docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return docs.select(F.struct(*keep).alias("kept"), *(() if "text" in keep else ("text",)), *more)
 
 
