@@ -17,8 +17,9 @@ def components(edges: DataFrame) -> DataFrame:
     the shuffle. The number of rounds grows with the logarithm of the graph.
     Self-links are allowed and keep single nodes in the result.
     """
-    nodes = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct()
-    edges = checkpointed(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    given = checkpointed(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
+    edges = given.where("u <> v")
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
