@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm import textbytes as tb
-from placeflow.llm.similar_texts import COORDINATES, RECALL, SIMILARITY, _minima, classes, hashed, records_of
+from placeflow.llm.similar_texts import COORDINATES, RECALL, SIMILARITY, _minima, classes, hashed, records_of, shared
+from placeflow.llm.tables import cut
 
 SLICE_BYTES = 1_000_000
 _U = np.uint64
@@ -65,8 +66,8 @@ def compare(rows: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
 
 
 def band_size(similarity: float) -> int:
-    """Minima in a band: as many as still bring a share RECALL of the pairs at ``similarity`` together. At 0.8 four miss one pair in ten million."""
-    return next((k for k in (4, 2) if (1 - similarity**k) ** (COORDINATES // k) <= 1 - RECALL), 1)
+    """Minima in a band: as many as still bring a share RECALL of the pairs at ``similarity`` together. At 0.8 five miss one pair in twenty thousand."""
+    return next((k for k in range(5, 0, -1) if (1 - similarity**k) ** (COORDINATES // k) <= 1 - RECALL), 1)
 
 
 def _bands(minima: np.ndarray, size: int) -> np.ndarray:
@@ -79,8 +80,7 @@ def _bands(minima: np.ndarray, size: int) -> np.ndarray:
 
 
 def _shared_bands(records: DataFrame) -> DataFrame:
-    members = records.select("id", F.explode("bands").alias("node"))
-    return members.join(members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
+    return cut(shared(records.select("id", F.explode("bands").alias("node"))))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -49,11 +49,15 @@ RECALL = 0.999
 COORDINATES = 128
 #: Records compared with one another in one task; larger buckets are split further or compared in pairs of blocks.
 BLOCK = 256
+#: The same for sketches, which are short; the larger the block, the fewer times a sketch is sent.
+SKETCH_BLOCK = 2048
 #: More runs than these are never made; where a similarity would need them, paths are shorter.
 MOST_RUNS = 64
 #: So many rows (of some 50 bytes) are sent to every task rather than moving all texts to them.
 FEW = 200_000
 SLICE_BYTES = 1_000_000
+#: Bytes of a shingle's hash in exact comparisons: of a million shingles, one is taken for another's by chance.
+SHINGLE_BYTES = 5
 
 _U = np.uint64
 _RANDOM = np.random.default_rng(7)
@@ -124,13 +128,13 @@ def records_of(batches: Iterator[pa.RecordBatch], name: str, keys_of: Callable[[
                 ["doc_id", "row_key", "first_key", "second_key", "size", name, "sketch"])
 
 
-def in_blocks(members: DataFrame, key: str, count: str) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, count: str, block: int = BLOCK) -> DataFrame:
     """``members`` once for each pair of blocks that it takes part in.
 
-    A bucket of up to BLOCK rows is one block. A larger one is split, and every
+    A bucket of up to ``block`` rows is one block. A larger one is split, and every
     pair of its blocks meets in a task, so that no task holds the whole bucket.
     """
-    blocks = F.ceil(F.col(count) / BLOCK).cast("int")
+    blocks = F.ceil(F.col(count) / block).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     return members.withColumn("blocks", blocks).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -162,13 +166,15 @@ def _alike(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.Recor
         starts = np.append(group_starts(table, ["node", "i", "j"]), len(ids))
         position = np.arange(len(ids))
         left = np.repeat(starts[1:], np.diff(starts)) - position - 1  # members after each one in its bucket
-        links: list[tuple[np.ndarray, np.ndarray]] = []
+        root = position
         for a, b in tb.slices(np.concatenate([[0], np.cumsum(left)]), 100_000):
             x = np.repeat(position[a:b], left[a:b])
             y = tb.ragged(position[a:b] + 1, left[a:b])
+            apart = root[x] != root[y]  # records joined already need no comparison
+            x, y = x[apart], y[apart]
             near = (sketch[x] == sketch[y]).mean(axis=1, dtype=np.float32) >= limit
-            links.append((x[near], y[near]))
-        root = _roots(len(ids), *(np.concatenate(x) for x in zip(*links, strict=True))) if links else position
+            if near.any():
+                root = _roots(len(ids), np.concatenate([position, x[near]]), np.concatenate([root, y[near]]))
         joined = root != position
         yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], ["u", "v"])
 
@@ -192,6 +198,13 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _widened(short: np.ndarray) -> np.ndarray:
+    """Shingles of SHINGLE_BYTES bytes as integers."""
+    out = np.zeros((len(short) // SHINGLE_BYTES, 8), np.uint8)
+    out[:, :SHINGLE_BYTES] = short.reshape(-1, SHINGLE_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _linked(similarity: float):
     """Per record: the copies it is linked with in this pair of blocks, and a link into its class."""
 
@@ -203,7 +216,7 @@ def _linked(similarity: float):
             raw, offsets = tb.utf8(table["shingles"])
             out = []
             for a, b in zip(starts[:-1], starts[1:], strict=True):
-                sets = [np.frombuffer(raw[offsets[k]:offsets[k + 1]].tobytes(), np.uint64) for k in range(a, b)]
+                sets = [_widened(raw[offsets[k]:offsets[k + 1]]) for k in range(a, b)]
                 own, ids = columns["own"][a:b], columns["id"][a:b]
                 common, size = _shared(sets), np.array([len(x) for x in sets], np.float64)
                 linked = common >= similarity * (size[:, None] + size - common) - 1e-6
@@ -222,7 +235,8 @@ def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = tb.utf8(batch["text"])
         for a, b in tb.slices(offsets, SLICE_BYTES):
             values, starts = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            sets = pa.array([values[s:e].tobytes() for s, e in zip(starts[:-1], starts[1:], strict=True)], pa.binary())
+            short = values.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
+            sets = pa.array([short[s:e].tobytes() for s, e in zip(starts[:-1], starts[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch[k].slice(a, b - a) for k in ("id", "family", "members", "copies")), sets],
                                              ["id", "family", "members", "copies", "shingles"])
 
@@ -243,6 +257,12 @@ def path_buckets(records: DataFrame, similarity: float = SIMILARITY) -> DataFram
         members = members.join(records.select("id", "sketch"), "id").select("id", F.expr(f"xxhash64(node, {token})").alias("node"))
 
 
+def shared(members: DataFrame) -> DataFrame:
+    """``members`` (node, id) of nodes with more than one, and ``n``, how many. Few such nodes are sent to the members."""
+    counts = cut(members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
+    return members.join(F.broadcast(counts) if counts.count() <= FEW else counts, "node")
+
+
 def different(buckets: DataFrame) -> DataFrame:
     """``buckets`` (node, id, n) without those whose members are the same as another's."""
     members = buckets.groupBy("node").agg(F.first("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"))
@@ -279,8 +299,8 @@ def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], Da
     keys = ["first_key", "second_key", "size"]
     equal = cut(found.groupBy(keys).agg(
         F.min("row").alias("id"), F.min_by("row_key", "row").alias("row_key"), F.min("doc_id").alias("least"), F.count("*").alias("copies")))
-    records = found.join(equal.where("size > 0").select("id"), F.col("row") == F.col("id")).drop("doc_id", "row_key", "row", *keys)
-    blocks = in_blocks(different(buckets(records)).join(records.select("id", "sketch"), "id"), "node", "n")
+    records = cut(found.join(equal.where("size > 0").select("id"), F.col("row") == F.col("id")).drop("doc_id", "row_key", "row", *keys))
+    blocks = in_blocks(different(buckets(records)).join(records.select("id", "sketch"), "id"), "node", "n", SKETCH_BLOCK)
     limit = sketch_limit(similarity)
     candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(lambda batches: _alike(batches, limit), "u long, v long").distinct()
     families = cut(components(candidates).select(F.col("node").alias("id"), F.col("root").alias("family")))
