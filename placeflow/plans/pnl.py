@@ -9,8 +9,8 @@ position (by job reference or client name) count in full; a recruiter's own
 unlinked salary and reimbursement lines and the firm's unlinked fixed costs
 are summed per month and prorated to positions by the days each position was
 open in that month (fixed costs also divided by that month's headcount).
-Positions are exploded into the months they span and equi-joined with the
-monthly totals, so no position is compared with every ledger line.
+Running totals per month turn each share into the difference of two lookups, so
+a position costs the same however many months it was open.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.columns import conform, display_name, in_range, is_active_status, lit_date, month_label, strip
 from placeflow.functions.rules import team_category
+from placeflow.operators.running import sum_between
 from placeflow.plans.ats import collection_by_consultant, invoice_splits, open_assignments, staff_roster
 from placeflow.plans.contribution import active_months, payment_cycle, positions
 from placeflow.plans.costs import cost_ledger
@@ -274,31 +275,20 @@ def position_real_cost_allocation(t: Tables, as_of: dt.date = DEFAULT.as_of) ->
                        .cast("double").alias("linked_cost")))
     unlinked = led.filter(~linked_flag).withColumn("month_start", F.trunc("booked_on", "month"))
     names = consultant_name_resolution(t).filter(F.col("user_id").isNotNull()).select(
-        F.col("name").alias("n_name"), F.col("user_id").alias("o_user_id"))
+        F.col("name").alias("n_name"), F.col("user_id"))
     own = unlinked.filter(F.col("cost_type").isin("salary", "reimbursement")).join(
-        names, F.col("consultant") == F.col("n_name")).groupBy("o_user_id", F.col("month_start").alias("o_month")).agg(
-        F.sum("amount").cast("double").alias("own_total"))
+        names, F.col("consultant") == F.col("n_name")).groupBy("user_id", "month_start").agg(
+        F.sum("amount").cast("double").alias("total"))
     fixed = unlinked.filter(F.col("cost_type") == "fixed").groupBy(F.col("month_start").alias("f_month")).agg(
         F.sum("amount").cast("double").alias("fixed_total"))
     bounds = led.agg(F.min("booked_on").alias("lo"), F.max("booked_on").alias("hi"))
     heads = monthly_headcount(t.recruiters, bounds)
     fixed = fixed.join(heads, F.col("f_month") == F.col("month_start"), "left").select(
-        "f_month", (F.col("fixed_total") / F.greatest(F.coalesce("headcount", F.lit(1)), F.lit(1))).alias("fixed_share"))
-    months = p.filter(F.col("p_start").isNotNull() & (F.col("p_end") > F.col("p_start"))).crossJoin(
-        F.broadcast(bounds)).filter((F.col("p_start") <= F.col("hi")) & (F.col("p_end") > F.col("lo"))).withColumn("m", F.explode(F.sequence(
-            F.trunc(F.greatest("p_start", "lo"), "month"), F.trunc(F.least(F.date_sub("p_end", 1), "hi"), "month"),
-            F.expr("INTERVAL 1 MONTH")))).filter(F.col("m").isNotNull())
-    nxt = F.add_months("m", 1)
-    months = months.withColumn("overlap", F.datediff(F.least("p_end", nxt), F.greatest("p_start", "m"))).withColumn(
-        "dim", F.datediff(nxt, "m")).filter(F.col("overlap") > 0)
-    alloc = (months.join(own, (F.col("user_id") == F.col("o_user_id")) & (F.col("m") == F.col("o_month")), "left")
-             .join(fixed, F.col("m") == F.col("f_month"), "left")
-             .groupBy(F.col("deal_id").alias("a_deal_id")).agg(
-                 F.sum(F.coalesce("own_total", F.lit(0.0)) * F.col("overlap") / F.col("dim")).alias("own_cost"),
-                 F.sum(F.coalesce("fixed_share", F.lit(0.0)) * F.col("overlap") / F.col("dim")).alias("fixed_cost")))
-    out = (p.join(linked_cost, F.col("deal_id") == F.col("l_deal_id"), "left")
-           .join(alloc, F.col("deal_id") == F.col("a_deal_id"), "left")
-           .fillna(0.0, ["linked_cost", "own_cost", "fixed_cost"]))
+        F.col("f_month").alias("month_start"), (F.col("fixed_total") / F.greatest(F.coalesce("headcount", F.lit(1)), F.lit(1))).alias("total"))
+    start, end = F.col("p_start"), F.col("p_end")
+    p = sum_between(p, own, bounds, start, end, "own_cost", ["user_id"])
+    p = sum_between(p, fixed, bounds, start, end, "fixed_cost")
+    out = p.join(linked_cost, F.col("deal_id") == F.col("l_deal_id"), "left").fillna(0.0, ["linked_cost"])
     out = out.withColumn("total_cost", F.col("linked_cost") + F.col("own_cost") + F.col("fixed_cost")).withColumn(
         "real_mc", F.col("collected") - F.col("total_cost"))
     return conform(out, ALLOCATION_COLUMNS)
