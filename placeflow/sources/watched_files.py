@@ -12,7 +12,7 @@ import csv
 import io
 import sys
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from placeflow.functions.columns import blank_to_null, conform
+from placeflow.functions.parts import in_parts
 from placeflow.session import store_dir
 from placeflow.sources.schemas import declared_schema
 from placeflow.sources.tables import Tables, read_if_there
@@ -88,8 +89,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @F.pandas_udf(ArrayType(ArrayType(StringType())))
-def csv_records(content: pd.Series) -> pd.Series:
-    return content.map(records)
+def csv_records(content: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The records of each file; a few files at a time, as their fields take far more memory than their text."""
+    for part in in_parts(content):
+        yield part.map(records)
 
 
 def dataset_of(name: Column) -> Column:
