@@ -8,9 +8,10 @@ candidates the best has a company match, then a title related to the node's
 note (either contains the other), then the smallest candidate id.
 
 Common names can give one key thousands of candidates, so pairs are never
-formed per key. The best candidate is assembled from per-key minima (overall
-and per company) plus the title-related candidates, which are found by
-substring equi-joins; together they are exactly the rows that can win.
+formed per key. The best candidate is assembled from minima (overall and per
+company) of each key, and of each key and note among the candidates with a
+related title; together they are exactly the rows that can win. Which notes and
+titles are related is found once for the different ones, by substring equi-joins.
 """
 
 from __future__ import annotations
@@ -82,10 +83,11 @@ def _units(t: Tables) -> tuple[DataFrame, DataFrame]:
     return units, inst
 
 
-def _candidate_minima(ck: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ck_company = ck.filter(F.col("company_id").isNotNull()).groupBy("key_type", "key", "company_id").agg(
-        F.min("candidate_id").alias("cid_company"))
-    ck_all = ck.groupBy("key_type", "key").agg(F.min(F.struct("candidate_id", "company_id")).alias("first"))
+def _candidate_minima(ck: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """The lowest candidate id of each key (and values of ``also``) by company, and that of all companies."""
+    by = ["key_type", "key", *also]
+    ck_company = ck.filter(F.col("company_id").isNotNull()).groupBy(*by, "company_id").agg(F.min("candidate_id").alias("cid_company"))
+    ck_all = ck.groupBy(*by).agg(F.min(F.struct("candidate_id", "company_id")).alias("first"))
     return ck_company, ck_all
 
 
@@ -96,6 +98,14 @@ def text_parts(df: DataFrame, text: str, others: DataFrame, other: str) -> DataF
     return df.crossJoin(F.broadcast(lengths)).select(*df.columns, F.explode(substrings_of(F.col(text), F.col("lengths"))).alias("part"))
 
 
+def contained(texts: DataFrame, text: str, others: DataFrame, other: str) -> DataFrame:
+    """``(text, other)`` for each of the distinct ``texts`` and every one of the distinct ``others`` in it.
+
+    Only the different texts are cut into parts, so rows that share a text add nothing.
+    """
+    return text_parts(texts, text, others, other).withColumnRenamed("part", other).join(others, other)
+
+
 def matched_keys(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
     """The keys each unit matched at its winning tier, with the instance table and candidate key tables."""
     units, inst = _units(t)
@@ -121,6 +131,28 @@ def _match_tiers(units: DataFrame, ck: DataFrame, ck_company: DataFrame, ck_all:
     return t1.unionByName(t2).unionByName(t3).join(units, UNIT)
 
 
+def title_matches(matched: DataFrame, inst: DataFrame, ck: DataFrame) -> DataFrame:
+    """Candidates whose title contains a node's note or is contained in it: of each key the lowest id, and that at the client.
+
+    However many namesakes have such a title, a node gets two rows a key at most.
+    """
+    keys_used = matched.select("key_type", "key").distinct()
+    titled = ck.join(keys_used, ["key_type", "key"], "left_semi").filter(F.col("ltitle") != "").groupBy(
+        "key_type", "key", "ltitle", "company_id").agg(F.min("candidate_id").alias("candidate_id"))
+    mi = matched.join(inst.filter(F.col("lnote") != ""), UNIT)
+    notes, titles = mi.select("lnote").distinct(), titled.select("ltitle").distinct()
+    related = contained(notes, "lnote", titles, "ltitle").unionByName(contained(titles, "ltitle", notes, "lnote")).distinct()
+    noted = mi.select("key_type", "key", "lnote").distinct().join(related, "lnote").join(titled, ["key_type", "key", "ltitle"])
+    cn_company, cn_all = _candidate_minima(noted, "lnote")
+    c_all = mi.filter(F.col("tier") > 1).join(cn_all, ["key_type", "key", "lnote"]).select(
+        *UNIT, "tier", F.col("first.candidate_id").alias("cid"),
+        F.coalesce(F.col("first.company_id") == F.col("client_id"), F.lit(False)).alias("cm"), "mapping_id", "node_no")
+    c_company = mi.join(cn_company.withColumnRenamed("company_id", "client_id"), ["key_type", "key", "lnote", "client_id"]).select(
+        *UNIT, "tier", F.col("cid_company").alias("cid"), F.lit(True).alias("cm"), "mapping_id", "node_no")
+    return c_all.unionByName(c_company).select(
+        *UNIT, "tier", "cid", "cm", F.lit(True).alias("tb"), F.struct("mapping_id", "node_no").alias("fi"))
+
+
 MATCH_COLUMNS = ("organization_id bigint, text string, client_id bigint, mapping_id bigint, node_no int, "
                  "candidate_id bigint, match_tier int, company_match boolean, title_bonus boolean")
 
@@ -135,22 +167,7 @@ def candidate_match(t: Tables) -> DataFrame:
         F.coalesce(F.col("first.company_id") == F.col("client_id"), F.lit(False)).alias("cm"), F.lit(False).alias("tb"))
     b = matched.join(ck_company.withColumnRenamed("company_id", "client_id"), ["key_type", "key", "client_id"]).select(
         *UNIT, "tier", F.col("cid_company").alias("cid"), F.lit(True).alias("cm"), F.lit(False).alias("tb"))
-    # Candidates whose title contains the node's note or is contained in it.
-    keys_used = matched.select("key_type", "key").distinct()
-    # Of namesakes with one title at one company only the smallest id can win.
-    ckm = ck.join(keys_used, ["key_type", "key"], "left_semi").filter(F.col("ltitle") != "").groupBy(
-        "key_type", "key", "ltitle", "company_id").agg(F.min("candidate_id").alias("candidate_id"))
-    mi = matched.join(inst.filter(F.col("lnote") != ""), UNIT)
-    note_parts = text_parts(mi, "lnote", ckm, "ltitle")
-    c1 = note_parts.join(ckm, ["key_type", "key"]).filter(F.col("part") == F.col("ltitle"))
-    title_parts = text_parts(ckm, "ltitle", mi, "lnote")
-    c2 = mi.join(title_parts, ["key_type", "key"]).filter(F.col("part") == F.col("lnote"))
-    c = c1.select(*UNIT, "tier", "client_id", "candidate_id", "company_id", "mapping_id", "node_no").unionByName(
-        c2.select(*UNIT, "tier", "client_id", "candidate_id", "company_id", "mapping_id", "node_no"))
-    c = c.withColumn("cm", F.coalesce(F.col("company_id") == F.col("client_id"), F.lit(False))).filter(
-        (F.col("tier") > 1) | F.col("cm"))
-    c = c.select(*UNIT, "tier", F.col("candidate_id").alias("cid"), "cm", F.lit(True).alias("tb"),
-                 F.struct("mapping_id", "node_no").alias("fi"))
+    c = title_matches(matched, inst, ck)
     ab = a.unionByName(b).join(first_inst, UNIT)
     rows = ab.unionByName(c)
     best = rows.groupBy(*UNIT).agg(F.max(F.struct(
