@@ -241,6 +241,12 @@ def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "family", "members", "copies", "shingles"])
 
 
+def with_sketches(members: DataFrame, records: DataFrame) -> DataFrame:
+    """``members`` (id, node and others) with their record's sketch; a record is looked up once, however many nodes it is in."""
+    nodes = members.repartition("id").groupBy("id").agg(F.collect_list(F.struct(*[c for c in members.columns if c != "id"])).alias("nodes"))
+    return nodes.join(records.select("id", "sketch"), "id").select("id", "sketch", F.explode("nodes").alias("m")).select("id", "sketch", "m.*")
+
+
 def path_buckets(records: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, id, n): the bucket in which each record's path ends, in every run, with the bucket's size."""
     token = "substring(sketch, CAST(pmod(xxhash64(node), {}) AS INT) + 1, 1)".format(COORDINATES)
@@ -254,7 +260,7 @@ def path_buckets(records: DataFrame, similarity: float = SIMILARITY) -> DataFram
         members = members.where(F.col("n") > BLOCK)
         if splits == depth or members.limit(1).count() == 0:
             return ended.select("node", "id", "n")
-        members = members.join(records.select("id", "sketch"), "id").select("id", F.expr(f"xxhash64(node, {token})").alias("node"))
+        members = with_sketches(members.select("id", "node"), records).select("id", F.expr(f"xxhash64(node, {token})").alias("node"))
 
 
 def shared(members: DataFrame) -> DataFrame:
@@ -300,7 +306,7 @@ def classes(docs: DataFrame, found: DataFrame, buckets: Callable[[DataFrame], Da
     equal = cut(found.groupBy(keys).agg(
         F.min("row").alias("id"), F.min_by("row_key", "row").alias("row_key"), F.min("doc_id").alias("least"), F.count("*").alias("copies")))
     records = cut(found.join(equal.where("size > 0").select("id"), F.col("row") == F.col("id")).drop("doc_id", "row_key", "row", *keys))
-    blocks = in_blocks(different(buckets(records)).join(records.select("id", "sketch"), "id"), "node", "n", SKETCH_BLOCK)
+    blocks = in_blocks(with_sketches(different(buckets(records)), records), "node", "n", SKETCH_BLOCK)
     limit = sketch_limit(similarity)
     candidates = blocks.select("node", "i", "j", "id", "sketch").mapInArrow(lambda batches: _alike(batches, limit), "u long, v long").distinct()
     families = cut(components(candidates).select(F.col("node").alias("id"), F.col("root").alias("family")))

@@ -110,5 +110,14 @@ def test_buckets_with_the_same_members_are_compared_once(spark):
     assert sorted(map(tuple, st.different(spark.createDataFrame(rows, "node long, id long, n long")).collect())) == [(0, 1, 2), (0, 2, 2), (2, 1, 2), (2, 3, 2)]
 
 
+def test_each_record_is_joined_with_its_sketch_once(spark):
+    records = spark.createDataFrame([(i, bytes([i])) for i in range(4)], "id long, sketch binary")
+    members = spark.createDataFrame([(node, i, 10 * node) for node in range(50) for i in range(3)], "node long, id long, n long")
+    found = st.with_sketches(members, records)
+    assert sorted((r.node, r.id, r.n, bytes(r.sketch)) for r in found.collect()) == [(node, i, 10 * node, bytes([i])) for node in range(50) for i in range(3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner") < plan.index("Aggregate [id")
+
+
 def test_no_documents(spark):
     assert st.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
