@@ -30,14 +30,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeflow.llm import textbytes as tb
-from placeflow.llm.tables import cut, read, whole_groups
+from placeflow.llm.tables import cut, group_starts, read, whole_groups
 
 LENGTH = 200
 GRAM = 32
-SLICE_BYTES = 2_000_000
-GROUP_ROWS = 4096
+#: Bytes hashed or refined together. Each takes some 50 bytes of working memory; small slices also stay in the processor's cache.
+SLICE_BYTES = 200_000
+GROUP_ROWS = 1024
 #: Stretches of one anchor that a task refines together; larger groups are counted string by string instead.
 HOT_STRETCHES = 20_000
 
@@ -137,20 +139,27 @@ def _refined(length: int):
     """Within whole groups of an anchor: which strings of each stretch occur elsewhere, as pairs (first, past the last)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["anchor"], GROUP_ROWS):
-            data, offsets = tb.utf8(table["bytes"])
-            if len(data) < length:
-                continue
-            pointer = refine(data, length)
-            count = np.diff(offsets) - length + 1
-            first = tb.ragged(offsets[:-1], count)
-            owner = np.repeat(np.arange(len(count)), count)
-            seen = np.bincount(pointer[first], weights=table["copies"].to_numpy()[owner], minlength=len(data))
-            yield _runs(table, owner, first - offsets[owner], seen[pointer[first]] > 1)
+        for several in whole_groups(batches, ["anchor"], GROUP_ROWS):
+            for table in _few_groups(several):
+                data, offsets = tb.utf8(table["bytes"])
+                pointer = refine(data, length)
+                count = np.diff(offsets) - length + 1
+                first = tb.ragged(offsets[:-1], count)
+                owner = np.repeat(np.arange(len(count)), count)
+                seen = np.bincount(pointer[first], weights=table["copies"].to_numpy()[owner], minlength=len(data))
+                yield _runs(table, owner, first - offsets[owner], seen[pointer[first]] > 1)
 
     return run
 
 
+def _few_groups(table: pa.Table) -> Iterator[pa.Table]:
+    """Parts of about SLICE_BYTES that hold whole groups of an anchor; a larger group is a part of its own."""
+    starts = np.append(group_starts(table, ["anchor"]), table.num_rows)
+    offsets = tb.utf8(table["bytes"])[1][starts]
+    for a, b in tb.slices(offsets, SLICE_BYTES):
+        yield table.slice(starts[a], starts[b] - starts[a])
+
+
 def _runs(table: pa.Table, owner: np.ndarray, at: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
     edge = np.ones(len(at) + 1, bool)
     edge[1:-1] = (again[1:] != again[:-1]) | (owner[1:] != owner[:-1])
@@ -232,7 +241,8 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
     def taken(hot: bool) -> DataFrame:
         asked = wanted.select("doc_id", F.filter("wanted", lambda x: (x["stretches"] > HOT_STRETCHES) == F.lit(hot)).alias("wanted"))
         asked = asked.where(F.size("wanted") > 0)
-        return texts.join(asked, "doc_id").select("text", "wanted").mapInArrow(_cut_out, "anchor long, content long, copies long, bytes binary")
+        # All columns of the texts are read, so that they are shuffled once for this and for what is left of them.
+        return texts.join(asked, "doc_id").select(*texts.columns, "wanted").mapInArrow(_cut_out, "anchor long, content long, copies long, bytes binary")
 
     few = taken(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_refined(length), "anchor long, content long, a int, b int")
     parts = [whole, few]
@@ -280,8 +290,8 @@ def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeated(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = ()) -> DataFrame:
     """doc_id, the columns ``others`` and the text left of every document; characters that a removed string cut in two are dropped."""
-    rest = remove_repeated(docs, length, others).select("doc_id", *others, "kept")
-    return rest.mapInArrow(_as_text, rest.drop("kept").schema.add("text", "string"))
+    schema = _measured(docs, others).add("text", "string")
+    return _with_spans(docs, length, others).mapInArrow(lambda batches: _as_text(_kept(batches)), schema).select("doc_id", *others, "text")
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = ()) -> DataFrame:
@@ -289,12 +299,20 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, others: Sequence[str]
 
     ``docs`` has a unique long ``doc_id`` and ``text``; columns that are not named are ignored.
     """
+    return _with_spans(docs, length, others).mapInArrow(_kept, _measured(docs, others).add("kept", "binary"))
+
+
+def _with_spans(docs: DataFrame, length: int, others: Sequence[str]) -> DataFrame:
     texts = docs.select("doc_id", *others, "text").repartition("doc_id")
     spans = repeated_spans(docs, texts, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, "doc_id", "left").select("doc_id", *others, "text", "spans")
+
+
+def _measured(docs: DataFrame, others: Sequence[str]) -> StructType:
     schema = docs.select("doc_id", *others).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
-    return texts.join(spans, "doc_id", "left").select("doc_id", *others, "text", "spans").mapInArrow(_kept, schema.add("kept", "binary"))
+    return schema
 
 
 def repeated_bytes_job(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from placeflow.llm import repeated_bytes as rb
 
@@ -59,6 +61,21 @@ def test_refined_buckets_are_equal_strings():
     assert same == {(i, j) for i in range(len(bucket)) for j in range(i) if bytes(data[i:i + 11]) == bytes(data[j:j + 11])}
 
 
+def test_memory_of_refining_does_not_grow_with_the_batch():
+    rng = np.random.default_rng(4)
+    texts = [bytes(x) for x in rng.integers(97, 123, (5000, 300), dtype=np.uint8)]
+    texts = [x for t in texts for x in (t, t[:250] + b"!" * 50)]  # both share their first 51 strings
+    groups = np.repeat(np.arange(5000), 2)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(groups), pa.array(np.arange(10_000)), pa.array(np.ones(10_000, np.int64)), pa.array(texts, pa.binary())], ["anchor", "content", "copies", "bytes"])
+    tracemalloc.start()
+    found = [x for part in rb._refined(200)(iter([batch])) for x in part.to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"anchor": k // 2, "content": k, "a": 0, "b": 51} for k in range(10_000)]
+    assert most < 20 * sum(map(len, texts))
+
+
 def test_digest_query(spark, data_root):
     from placeflow.llm.tables import read
 
