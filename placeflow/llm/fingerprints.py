@@ -25,7 +25,9 @@ from placeflow.llm import textbytes as tb
 from placeflow.llm.similar_texts import COORDINATES, RECALL, SIMILARITY, _minima, classes, hashed, records_of, shared
 from placeflow.llm.tables import cut
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 200_000
+#: Bands of so many minima are told apart by one byte of each.
+SKETCHED_BAND = 5
 _U = np.uint64
 
 
@@ -79,12 +81,17 @@ def _bands(minima: np.ndarray, size: int) -> np.ndarray:
     return bands
 
 
-def _shared_bands(records: DataFrame) -> DataFrame:
-    return cut(shared(records.select("id", F.explode("bands").alias("node"))))
+def _shared_bands(records: DataFrame, size: int) -> DataFrame:
+    """Members of the bands that records share. Long bands are read off the sketch, which has a byte of each minimum."""
+    bands = "bands"
+    if size >= SKETCHED_BAND:
+        bands = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * size + 1, size)) for k in range(COORDINATES // size)])
+    return cut(shared(records.select("id", F.explode(bands).alias("node"))))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id and links of every document, as the similarity join gives them, with candidates from shared bands."""
     size = band_size(similarity)
-    found = hashed(docs, lambda batches: records_of(batches, "bands", lambda minima: _bands(minima, size)), "doc_id long, row_key binary, first_key long, second_key long, size int, bands array<long>, sketch binary")
-    return classes(docs, found, _shared_bands, similarity).select("doc_id", "class_id", "links")
+    own = 0 if size >= SKETCHED_BAND else None  # such bands need not be kept beside the sketch
+    found = hashed(docs, lambda batches: records_of(batches, "bands", lambda minima: _bands(minima, size)[:, :own]), "doc_id long, row_key binary, first_key long, second_key long, size int, bands array<long>, sketch binary")
+    return classes(docs, found, lambda records: _shared_bands(records, size), similarity).select("doc_id", "class_id", "links")

@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from test_similar_texts import brute_force, corpus
 
+from placeflow.llm import fingerprints
 from placeflow.llm.fingerprints import near_copies
 from placeflow.llm.nearest_vectors import nearest
 
@@ -12,6 +13,15 @@ def test_bands_find_the_same_classes_as_all_pairs(spark):
     assert {r.doc_id: (r.class_id, r.links) for r in near_copies(docs).collect()} == brute_force(texts)
 
 
+def test_long_bands_are_not_stored_beside_the_sketch(spark, monkeypatch):
+    stored = []
+    classes = fingerprints.classes
+    monkeypatch.setattr(fingerprints, "classes", lambda docs, found, *more: stored.append(found) or classes(docs, found, *more))
+    docs = spark.createDataFrame(list(enumerate(corpus(12))), "doc_id long, text string")
+    near_copies(docs)
+    assert stored[0].agg(F.max(F.size("bands"))).first()[0] == 0
+
+
 def test_nearest_with_all_partitions_equals_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = random.standard_normal((300, 8)).round(2)
